@@ -66,3 +66,54 @@ def clean_weather_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_snow_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily snow grid once per step and point, stored partitioned by year."""
     return _store_daily(clean_snow_frame(spark, data_dir), spark, "clean_snow_grid")
+
+
+# DuckDB SQL over the landed tables (registered as views under their names)
+# stating what the grid jobs return; the tests compare the jobs with it.
+_TAGGED_WEATHER_SQL = """
+SELECT time, X AS x, Y AS y,
+       CASE WHEN NOT isnan(tg) THEN tg END AS tg,
+       CASE WHEN NOT isnan(rr) THEN rr END AS rr,
+       CASE WHEN try_cast(nullif(regexp_extract(file_name, '(\\d{4})\\.nc$', 1), '') AS INTEGER) = year(time)
+            THEN 0 ELSE 1 END AS pref
+FROM grid_weather WHERE NOT contains(file_name, '_fixed')
+"""
+
+_TAGGED_SNOW_SQL = """
+SELECT time, x, y,
+       CASE WHEN NOT isnan(snow_depth) THEN snow_depth END AS snow_depth,
+       CASE WHEN try_cast(nullif(regexp_extract(file_name, '(\\d{4})\\.nc$', 1), '') AS INTEGER) = year(time)
+            THEN 0 ELSE 1 END AS pref
+FROM grid_snow WHERE NOT contains(file_name, '_fixed')
+"""
+
+CLEAN_WEATHER_GRID_SQL = f"""
+SELECT time, x, y, arg_min(tg, pref) AS tg, arg_min(rr, pref) AS rr
+FROM ({_TAGGED_WEATHER_SQL}) t GROUP BY time, x, y
+"""
+
+CLEAN_SNOW_GRID_SQL = f"""
+SELECT time, x, y, arg_min(snow_depth, pref) AS snow_depth
+FROM ({_TAGGED_SNOW_SQL}) t GROUP BY time, x, y
+"""
+
+SKI_DAYS_SQL = f"""
+SELECT CAST(year(time) AS INTEGER) AS year, x, y,
+       count(*) FILTER (WHERE snow_depth > 25) AS ski_days
+FROM ({CLEAN_SNOW_GRID_SQL}) s GROUP BY 1, 2, 3
+"""
+
+YEARLY_METRICS_SQL = f"""
+WITH w AS (
+  SELECT CAST(year(time) AS INTEGER) AS year, x, y, avg(tg) AS t, coalesce(sum(rr), 0) AS p
+  FROM ({CLEAN_WEATHER_GRID_SQL}) d GROUP BY 1, 2, 3),
+s AS (
+  SELECT CAST(year(time) AS INTEGER) AS year, x, y, avg(snow_depth) AS m,
+         count(*) FILTER (WHERE snow_depth > 25) AS ski, count(*) FILTER (WHERE snow_depth > 5) AS snow
+  FROM ({CLEAN_SNOW_GRID_SQL}) d GROUP BY 1, 2, 3)
+SELECT year, 'temperature' AS type, x, y, t AS value FROM w WHERE t IS NOT NULL
+UNION ALL SELECT year, 'precipitation', x, y, CAST(p AS DOUBLE) FROM w
+UNION ALL SELECT year, 'snow_depth', x, y, m FROM s WHERE m IS NOT NULL
+UNION ALL SELECT year, 'ski_days', x, y, CAST(ski AS DOUBLE) FROM s
+UNION ALL SELECT year, 'snow_days', x, y, CAST(snow AS DOUBLE) FROM s
+"""
