@@ -20,7 +20,8 @@ from gridclimate.operators.joins import join_dimension
 from gridclimate.plans import cells
 from gridclimate.session import fresh_path, store_and_reload
 from gridclimate.sinks.files import write_keyed_csv, write_single_csv
-from gridclimate.sources.grids import snow_rows, weather_rows
+from gridclimate.sources.grids import calendar_day_filter, dedupe_steps, snow_rows, tag_rows, weather_rows
+from gridclimate.sources.tables import read_table
 
 BASELINE = (1960, 1969)
 LATEST = (2013, 2022)
@@ -180,18 +181,12 @@ def population_weighted_national_means(spark: SparkSession, data_dir: str) -> Da
     )
 
 
-def day_snapshot_frame(spark: SparkSession, data_dir: str, month: int = 12, day: int = 24) -> DataFrame:
-    """Snow depth on one calendar day per municipality and year, NULLs kept."""
-    from gridclimate.sources.grids import calendar_day_filter, dedupe_steps, tag_rows
-    from gridclimate.sources.tables import read_table
-
-    lookup = region_point_lookup(spark, data_dir)
-    raw = read_table(spark, data_dir, "grid_snow").where(calendar_day_filter("time", month, day))
-    tagged = tag_rows(raw, "x", "y", ["snow_depth"])
-    tagged = join_dimension(tagged, lookup.select("x", "y").distinct(), ["x", "y"], "left_semi")
-    daily = dedupe_steps(tagged.repartition("x", "y"), ["snow_depth"])
+def snapshot_from_days(daily: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Per year and region, the depth at the first point in (has value, rank, x, y) order."""
     joined = join_dimension(
-        daily, lookup.select("region_code", "region_name", "rank", "population", "x", "y"), ["x", "y"]
+        daily.select("time", "x", "y", "snow_depth"),
+        lookup.select("region_code", "region_name", "rank", "population", "x", "y"),
+        ["x", "y"],
     )
     order = F.struct(F.col("snow_depth").isNull(), F.col("rank"), F.col("x"), F.col("y"))
     picked = joined.groupBy(F.year("time").cast("int").alias("year"), "region_code", "region_name").agg(
@@ -207,6 +202,20 @@ def day_snapshot_frame(spark: SparkSession, data_dir: str, month: int = 12, day:
     )
 
 
+def day_snapshot_frame(spark: SparkSession, data_dir: str, month: int = 12, day: int = 24) -> DataFrame:
+    """Snow depth on one calendar day per municipality and year, NULLs kept.
+
+    The day filter reaches the Parquet reader as one time range per year, so
+    the scan skips the rest of the year.
+    """
+    lookup = region_point_lookup(spark, data_dir)
+    raw = read_table(spark, data_dir, "grid_snow").where(calendar_day_filter("time", month, day))
+    tagged = tag_rows(raw, "x", "y", ["snow_depth"])
+    tagged = join_dimension(tagged, lookup.select("x", "y").distinct(), ["x", "y"], "left_semi")
+    daily = dedupe_steps(tagged.repartition("x", "y"), ["snow_depth"])
+    return snapshot_from_days(daily, lookup)
+
+
 def day_snapshot(spark: SparkSession, data_dir: str, month: int = 12, day: int = 24) -> DataFrame:
     """Christmas Eve snow depth per municipality and year, written as one file."""
     out = store_and_reload(day_snapshot_frame(spark, data_dir, month, day), spark, "day_snapshot")
