@@ -88,12 +88,12 @@ FROM grid_snow WHERE NOT contains(file_name, '_fixed')
 """
 
 CLEAN_WEATHER_GRID_SQL = f"""
-SELECT time, x, y, arg_min(tg, pref) AS tg, arg_min(rr, pref) AS rr
+SELECT time, x, y, arg_min_null(tg, pref) AS tg, arg_min_null(rr, pref) AS rr
 FROM ({_TAGGED_WEATHER_SQL}) t GROUP BY time, x, y
 """
 
 CLEAN_SNOW_GRID_SQL = f"""
-SELECT time, x, y, arg_min(snow_depth, pref) AS snow_depth
+SELECT time, x, y, arg_min_null(snow_depth, pref) AS snow_depth
 FROM ({_TAGGED_SNOW_SQL}) t GROUP BY time, x, y
 """
 
