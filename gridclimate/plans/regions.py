@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from gridclimate.functions.numeric import round_half_even
 from gridclimate.operators import metrics
-from gridclimate.operators.compare import period_change
+from gridclimate.operators.compare import exact_period_change, period_change
 from gridclimate.operators.joins import join_dimension
 from gridclimate.plans import cells
 from gridclimate.session import fresh_path, store_and_reload
@@ -92,7 +92,7 @@ def national_averages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _region_change(series: DataFrame, baseline, latest) -> DataFrame:
-    ch = period_change(series, ["region_code", "type"], baseline, latest)
+    ch = exact_period_change(series, ["region_code", "type"], baseline, latest)
     return ch.select(F.col("region_code").alias("code"), "type", "baseline", "latest", "diff_abs", "diff_rel")
 
 
