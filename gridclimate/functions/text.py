@@ -35,10 +35,15 @@ def slugify(col: Column | str) -> Column:
 
 
 def year_from_name(col: Column | str) -> Column:
-    """The four digits right before ``.nc`` as an integer, NULL if absent."""
+    """The four digits right before ``.nc`` as an integer, NULL if absent.
+
+    Evaluated on every grid row, so it uses fixed-position string functions
+    instead of a regular expression.
+    """
     c = F.col(col) if isinstance(col, str) else col
-    digits = F.regexp_extract(c, r"(\d{4})\.nc$", 1)
-    return F.when(digits != "", digits.cast("int"))
+    digits = F.substring(c, -7, 4)
+    ok = c.endswith(".nc") & (F.length(c) >= 7) & (F.translate(digits, "0123456789", "") == "")
+    return F.when(ok, digits.cast("int"))
 
 
 def year_after_underscore(col: Column | str) -> Column:

@@ -68,6 +68,10 @@ def fresh_path(spark: SparkSession, name: str) -> str:
 
 def store(df: DataFrame, path: str, partition_by: list[str] | None = None, fmt: str = "parquet") -> None:
     """Write a stage table; a rerun into a fresh path never sees half a table."""
+    if partition_by:
+        # Let AQE size the output: rows of a partition value stay together
+        # where they fit, large values are split, small ones coalesced.
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode("overwrite").format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
