@@ -156,23 +156,15 @@ def polygons_intersect(
     Key names of the two sides must differ. Touching counts and holes are
     outside.
     """
-    le = explode_edges(left, left_geom, left_keys).select(
-        *left_keys, *[F.col(c).alias("l" + c) for c in ("x1", "y1", "x2", "y2")]
-    )
-    re_ = explode_edges(right, right_geom, right_keys).select(
-        *right_keys, *[F.col(c).alias("r" + c) for c in ("x1", "y1", "x2", "y2")]
-    )
+    le = explode_edges(left, left_geom, left_keys)
+    re_ = explode_edges(right, right_geom, right_keys)
 
-    def tiled(df: DataFrame, prefix: str) -> DataFrame:
-        renamed = df
-        for c in ("x1", "y1", "x2", "y2"):
-            renamed = renamed.withColumnRenamed(prefix + c, c)
-        out = renamed.withColumn("t", F.explode(_segment_tiles(edge_tile))).select("*", "t.tx", "t.ty").drop("t")
-        for c in ("x1", "y1", "x2", "y2"):
-            out = out.withColumnRenamed(c, prefix + c)
-        return out
+    def tiled(edges: DataFrame, keys: list[str], prefix: str) -> DataFrame:
+        t = F.explode(_segment_tiles(edge_tile)).alias("t")
+        cols = [F.col(c).alias(prefix + c) for c in ("x1", "y1", "x2", "y2")]
+        return edges.select(*keys, *cols, t).select(*keys, *[prefix + c for c in ("x1", "y1", "x2", "y2")], "t.tx", "t.ty")
 
-    lt, rt = tiled(le, "l"), tiled(re_, "r")
+    lt, rt = tiled(le, left_keys, "l"), tiled(re_, right_keys, "r")
     pairs = lt.join(rt, ["tx", "ty"]).where(
         segments_touch(
             F.col("lx1"), F.col("ly1"), F.col("lx2"), F.col("ly2"),

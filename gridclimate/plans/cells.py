@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from gridclimate.functions.text import pad_code, preferred_name
 from gridclimate.operators.spatial import points_in_polygons, polygons_intersect
-from gridclimate.session import store_and_reload
+from gridclimate.session import reuse_stage, store_and_reload
 from gridclimate.sources.tables import read_table
 
 
@@ -101,8 +101,10 @@ RANKED_COLUMNS = [
 
 
 def ranked_cells_stage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ranked cells with geometry, stored once as a stage table."""
-    return store_and_reload(ranked_cells_frame(spark, data_dir), spark, "ranked_cells")
+    """Ranked cells with geometry, stored once per input state as a stage table."""
+    return reuse_stage(
+        spark, "ranked_cells", data_dir, ["population_grid", "municipalities"], lambda: ranked_cells_frame(spark, data_dir)
+    )
 
 
 def ranked_cells(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -170,10 +172,17 @@ def top_k_cells(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
 
 
 def grid_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct (x, y) over the rows of both grids, re-issued files included."""
-    w = read_table(spark, data_dir, "grid_weather").select(F.col("X").alias("x"), F.col("Y").alias("y"))
-    s = read_table(spark, data_dir, "grid_snow").select("x", "y")
-    return w.unionByName(s).distinct()
+    """Distinct (x, y) over the rows of both grids, re-issued files included.
+
+    Stored once: the spatial joins read the points twice (their y values
+    and the points themselves), and the scan behind them is the largest.
+    """
+    def build() -> DataFrame:
+        w = read_table(spark, data_dir, "grid_weather").select(F.col("X").alias("x"), F.col("Y").alias("y"))
+        s = read_table(spark, data_dir, "grid_snow").select("x", "y")
+        return w.unionByName(s).distinct()
+
+    return reuse_stage(spark, "grid_points", data_dir, ["grid_weather", "grid_snow"], build)
 
 
 def cell_point_pairs(spark: SparkSession, data_dir: str, ranked: DataFrame | None = None) -> DataFrame:

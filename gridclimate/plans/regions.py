@@ -18,7 +18,7 @@ from gridclimate.operators import metrics
 from gridclimate.operators.compare import exact_period_change, period_change
 from gridclimate.operators.joins import join_dimension
 from gridclimate.plans import cells
-from gridclimate.session import fresh_path, store_and_reload
+from gridclimate.session import fresh_path, reuse_stage, stage_ready, store_and_reload
 from gridclimate.sinks.files import write_keyed_csv, write_single_csv
 from gridclimate.sources.grids import calendar_day_filter, dedupe_steps, snow_rows, tag_rows, weather_rows
 from gridclimate.sources.tables import read_table
@@ -31,8 +31,13 @@ NORMAL_LATEST = (1991, 2020)
 
 def region_point_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored (cell_id, region_code, region_name, rank, population, x, y) of named regions."""
-    pairs = cells.cell_point_pairs(spark, data_dir).where(F.col("region_name").isNotNull())
-    return store_and_reload(pairs, spark, "region_point_lookup")
+    return reuse_stage(
+        spark,
+        "region_point_lookup",
+        data_dir,
+        ["grid_weather", "grid_snow", "population_grid", "municipalities"],
+        lambda: cells.cell_point_pairs(spark, data_dir).where(F.col("region_name").isNotNull()),
+    )
 
 
 def metrics_at_points(
@@ -65,8 +70,29 @@ def region_timeseries_frame(spark: SparkSession, data_dir: str, years: list[tupl
     return out.select("region_code", "region_name", "type", "year", "value")
 
 
+SERIES_INPUTS = ["grid_weather", "grid_snow", "population_grid", "municipalities"]
+
+
+def region_series(spark: SparkSession, data_dir: str, years: list[tuple[int, int]]) -> DataFrame:
+    """The regional series for some year ranges: read from the stored full series when
+    this session already has it, else computed for those years only."""
+    if stage_ready(spark, "region_timeseries", data_dir, SERIES_INPUTS):
+        from gridclimate.sources.grids import any_of
+
+        s = region_timeseries_stage(spark, data_dir)
+        return s.where(any_of([F.col("year").between(lo, hi) for lo, hi in years]))
+    return region_timeseries_frame(spark, data_dir, years)
+
+
 def region_timeseries_stage(spark: SparkSession, data_dir: str) -> DataFrame:
-    return store_and_reload(region_timeseries_frame(spark, data_dir), spark, "region_timeseries")
+    """The full regional series, stored once per input state."""
+    return reuse_stage(
+        spark,
+        "region_timeseries",
+        data_dir,
+        ["grid_weather", "grid_snow", "population_grid", "municipalities"],
+        lambda: region_timeseries_frame(spark, data_dir),
+    )
 
 
 def region_timeseries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,7 +124,7 @@ def _region_change(series: DataFrame, baseline, latest) -> DataFrame:
 
 def region_changes(spark: SparkSession, data_dir: str, baseline=BASELINE, latest=LATEST) -> DataFrame:
     """Per municipality and metric, period means with difference and ratio; every pair kept."""
-    out = _region_change(region_timeseries_frame(spark, data_dir, [baseline, latest]), baseline, latest)
+    out = _region_change(region_series(spark, data_dir, [baseline, latest]), baseline, latest)
     write_single_csv(out, fresh_path(spark, "region_changes_file"), out.columns, ["code", "type"])
     return out
 
@@ -106,19 +132,19 @@ def region_changes(spark: SparkSession, data_dir: str, baseline=BASELINE, latest
 def region_normals_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """region_changes between the normal periods 1961-1990 and 1991-2020."""
     return _region_change(
-        region_timeseries_frame(spark, data_dir, [NORMAL_BASELINE, NORMAL_LATEST]), NORMAL_BASELINE, NORMAL_LATEST
+        region_series(spark, data_dir, [NORMAL_BASELINE, NORMAL_LATEST]), NORMAL_BASELINE, NORMAL_LATEST
     )
 
 
 def national_changes(spark: SparkSession, data_dir: str, baseline=BASELINE, latest=LATEST) -> DataFrame:
     """Change of the national series between the two periods."""
-    nat = national_averages_frame(region_timeseries_frame(spark, data_dir, [baseline, latest]))
+    nat = national_averages_frame(region_series(spark, data_dir, [baseline, latest]))
     return period_change(nat, ["type"], baseline, latest).select("type", "baseline", "latest", "diff_abs", "diff_rel")
 
 
 def region_change_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Municipalities ranked per metric by their change, largest increase first."""
-    ch = _region_change(region_timeseries_frame(spark, data_dir, [BASELINE, LATEST]), BASELINE, LATEST)
+    ch = _region_change(region_series(spark, data_dir, [BASELINE, LATEST]), BASELINE, LATEST)
     w = Window.partitionBy("type").orderBy(F.desc("diff_abs"), F.asc("code"))
     ranked = ch.where(F.col("diff_abs").isNotNull()).withColumn("position", F.row_number().over(w).cast("int"))
     return ranked.select("type", "code", "diff_abs", "diff_rel", "position")

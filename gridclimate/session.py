@@ -19,8 +19,13 @@ def build_session(
     app_name: str = "gridclimate",
     shuffle_partitions: int = 8,
     extra: dict[str, str] | None = None,
+    local_memory: str = "16g",
 ) -> SparkSession:
-    """A session with the settings the jobs assume: AQE on, UTC, UI off."""
+    """A session with the settings the jobs assume: AQE on, UTC, UI off.
+
+    In local mode every task runs inside the driver JVM, so its heap is set
+    to ``local_memory`` (it only takes effect when this call starts the JVM).
+    """
     builder = (
         SparkSession.builder.master(master)
         .appName(app_name)
@@ -33,6 +38,8 @@ def build_session(
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.sources.partitionOverwriteMode", "dynamic")
     )
+    if master.startswith("local"):
+        builder = builder.config("spark.driver.memory", local_memory)
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
@@ -94,3 +101,59 @@ def store_and_reload(
         reader = reader.option("basePath", path)
     out = reader.parquet(path)
     return out.select(*[f.name for f in schema.fields])
+
+
+# Stage tables already written in this session: key -> (path, schema, partition columns).
+_STAGES: dict[tuple, tuple[str, object, tuple[str, ...]]] = {}
+
+
+def input_fingerprint(spark: SparkSession, data_dir: str, tables: list[str]) -> tuple:
+    """Size and latest modification time of each input table, to tell an unchanged input."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    out = []
+    for t in tables:
+        p = jvm.org.apache.hadoop.fs.Path(f"{data_dir.rstrip('/')}/{t}.parquet")
+        fs = p.getFileSystem(conf)
+        if not fs.exists(p):
+            out.append((t, None))
+            continue
+        summary = fs.getContentSummary(p)
+        out.append((t, summary.getLength(), summary.getFileCount(), fs.getFileStatus(p).getModificationTime()))
+    return tuple(out)
+
+
+def stage_ready(spark: SparkSession, name: str, data_dir: str, tables: list[str], params: tuple = ()) -> bool:
+    """Whether ``reuse_stage`` would read an already stored table."""
+    key = (spark.sparkContext.applicationId, name, data_dir.rstrip("/"), input_fingerprint(spark, data_dir, tables), params)
+    return key in _STAGES
+
+
+def reuse_stage(
+    spark: SparkSession,
+    name: str,
+    data_dir: str,
+    tables: list[str],
+    build,
+    partition_by: list[str] | None = None,
+    params: tuple = (),
+) -> DataFrame:
+    """A stage table built once per session and input state, then read back by every job needing it.
+
+    ``build`` returns the lazy DataFrame; it is stored under the work folder
+    the first time. A changed input table (size, file count or modification
+    time) or other parameters give a new key and a new build.
+    """
+    key = (spark.sparkContext.applicationId, name, data_dir.rstrip("/"), input_fingerprint(spark, data_dir, tables), params)
+    hit = _STAGES.get(key)
+    if hit is not None:
+        path, schema, parts = hit
+        reader = spark.read.schema(schema)
+        if parts:
+            reader = reader.option("basePath", path)
+        return reader.parquet(path).select(*[f.name for f in schema.fields])
+    df = build()
+    path = fresh_path(spark, name)
+    store(df, path, partition_by)
+    _STAGES[key] = (path, df.schema, tuple(partition_by or ()))
+    return reuse_stage(spark, name, data_dir, tables, build, partition_by, params)
