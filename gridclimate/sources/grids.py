@@ -101,11 +101,24 @@ def snow_rows(spark: SparkSession, data_dir: str, years: list[tuple[int, int]] |
 def dedupe_steps(tagged: DataFrame, values: list[str]) -> DataFrame:
     """One row per (time, x, y), taking the preferred copy.
 
-    Works inside whatever partitioning the input has; callers that aggregate
-    per point afterwards repartition by (x, y) first so both steps share one
-    shuffle.
+    The owner's copies are exact repeats and other copies agree, so each
+    value is the max over the owner's copies when there are any (a NULL
+    there wins), else the max over the others; plain ``max`` aggregates keep
+    the fixed-width hash aggregation. Works inside whatever partitioning the
+    input has; callers that aggregate per point afterwards repartition by
+    (x, y) first so both steps share one shuffle.
     """
-    return tagged.groupBy("time", "x", "y").agg(*[F.min_by(v, "pref").alias(v) for v in values])
+    own = F.col("pref") == 0
+    parts = [F.max(own.cast("int")).alias("_has_own")]
+    for v in values:
+        parts += [F.max(F.when(own, F.col(v))).alias(f"_{v}_own"), F.max(F.when(~own, F.col(v))).alias(f"_{v}_other")]
+    agg = tagged.groupBy("time", "x", "y").agg(*parts)
+    return agg.select(
+        "time",
+        "x",
+        "y",
+        *[F.when(F.col("_has_own") == 1, F.col(f"_{v}_own")).otherwise(F.col(f"_{v}_other")).alias(v) for v in values],
+    )
 
 
 def clean_steps(tagged: DataFrame, values: list[str]) -> DataFrame:
