@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gridclimate.functions.text import pad_code
 from gridclimate.operators.joins import join_dimension
-from gridclimate.plans import cells, external, maps, regions
+from gridclimate.plans import cells, external, grids, maps, regions
 from gridclimate.plans.grids import yearly_metrics_frame
 from gridclimate.session import store_and_reload
 from gridclimate.sources.tables import read_table
@@ -116,3 +116,18 @@ def population_snow_loss(spark: SparkSession, data_dir: str) -> DataFrame:
         "losing_share",
         F.when(F.col("ranked_population") != 0, F.col("losing_population") / F.col("ranked_population")),
     )
+
+
+# DuckDB SQL stating what the per-point analyses return, over the yearly metrics statement.
+CELL_DECADE_MEANS_SQL = f"""
+SELECT type, x, y, CAST(year - (year % 10) AS INTEGER) AS decade,
+       avg(value) AS mean_value, CAST(count(value) AS BIGINT) AS year_count
+FROM ({grids.YEARLY_METRICS_SQL}) m GROUP BY 1, 2, 3, 4
+"""
+
+CELL_ANOMALIES_SQL = f"""
+WITH m AS ({grids.YEARLY_METRICS_SQL}),
+n AS (SELECT type, x, y, avg(value) AS normal FROM m WHERE year BETWEEN 1961 AND 1990 GROUP BY 1, 2, 3)
+SELECT m.year, m.type, m.x, m.y, m.value - n.normal AS anomaly
+FROM m LEFT JOIN n ON m.type = n.type AND m.x = n.x AND m.y = n.y
+"""

@@ -107,3 +107,11 @@ def test_result_does_not_depend_on_partitioning(spark, sf0001):
 def test_one_shuffle_per_dataset(spark, sf0001):
     plan = grids.yearly_metrics_frame(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") == 2
+
+
+def test_cell_decade_means_and_anomalies_equal_sql(spark, sf0001):
+    from gridclimate.plans import analysis
+
+    con = duck(sf0001)
+    assert approx_equal_rows(rows_of(analysis.cell_decade_means(spark, sf0001)), con.execute(analysis.CELL_DECADE_MEANS_SQL).fetchall())
+    assert approx_equal_rows(rows_of(analysis.cell_anomalies(spark, sf0001)), con.execute(analysis.CELL_ANOMALIES_SQL).fetchall())
