@@ -30,13 +30,14 @@ def cell_decade_means(spark: SparkSession, data_dir: str) -> DataFrame:
 def cell_anomalies(spark: SparkSession, data_dir: str, normal: tuple[int, int] = NORMAL) -> DataFrame:
     """Every yearly value minus its point's own normal-period mean of the same metric.
 
-    The normal is an aggregate on the same (type, x, y) key, joined back to
-    the stored metrics; both sides are partitioned on that key.
+    The normal is a window average over the (type, x, y) partition, so the
+    metrics are shuffled once by that key and never joined back.
     """
-    y = store_and_reload(yearly_metrics_frame(spark, data_dir), spark, "yearly_metrics_for_anomalies", ["year"])
-    normals = y.where(F.col("year").between(*normal)).groupBy("type", "x", "y").agg(F.avg("value").alias("normal"))
-    j = y.join(normals, ["type", "x", "y"], "left")
-    return j.select("year", "type", "x", "y", (F.col("value") - F.col("normal")).alias("anomaly"))
+    from pyspark.sql import Window
+
+    y = yearly_metrics_frame(spark, data_dir)
+    normal_mean = F.avg(F.when(F.col("year").between(*normal), F.col("value"))).over(Window.partitionBy("type", "x", "y"))
+    return y.select("year", "type", "x", "y", (F.col("value") - normal_mean).alias("anomaly"))
 
 
 def cell_trends(spark: SparkSession, data_dir: str, years: tuple[int, int] = (1961, 2020)) -> DataFrame:
