@@ -231,8 +231,8 @@ def snapshot_from_days(daily: DataFrame, lookup: DataFrame) -> DataFrame:
 def day_snapshot_frame(spark: SparkSession, data_dir: str, month: int = 12, day: int = 24) -> DataFrame:
     """Snow depth on one calendar day per municipality and year, NULLs kept.
 
-    The day filter reaches the Parquet reader as one time range per year, so
-    the scan skips the rest of the year.
+    Only the chosen calendar day is de-duplicated and joined; the lookup of
+    grid points is replicated to the scan when it is small.
     """
     lookup = region_point_lookup(spark, data_dir)
     raw = read_table(spark, data_dir, "grid_snow").where(calendar_day_filter("time", month, day))

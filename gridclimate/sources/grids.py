@@ -40,15 +40,20 @@ def any_of(conds: list[Column]) -> Column | None:
     return conds[0]
 
 
-def calendar_day_filter(col: str, month: int, day: int, first_year: int = 1850, last_year: int = 2100) -> Column:
+def calendar_day_filter(col: str, month: int, day: int, years: tuple[int, int] | None = None) -> Column:
     """Rows whose calendar date is ``month``/``day`` in any year, at any time of day.
 
-    Besides the exact month/day test it adds one time range per year, so
-    Parquet row-group statistics skip the other 364 days; years outside
-    [first_year, last_year] are still kept by the exact test.
+    With ``years`` (first, last), one time range per year of that span is
+    added, which the Parquet reader can use to skip row groups when the
+    files are sorted by time in narrow row groups; rows outside the span are
+    still kept by the exact test. Without it only the exact test runs, which
+    is cheaper when row groups span whole years.
     """
     t = F.col(col)
     exact = (F.month(t) == month) & (F.dayofmonth(t) == day)
+    if years is None:
+        return exact
+    first_year, last_year = years
     parts = []
     for year in range(first_year, last_year + 1):
         try:
@@ -58,6 +63,8 @@ def calendar_day_filter(col: str, month: int, day: int, first_year: int = 1850,
         parts.append((t >= F.lit(start)) & (t < F.lit(start + dt.timedelta(days=1))))
     ranges = any_of(parts)
     outside = (t < F.lit(dt.datetime(first_year, 1, 1))) | (t >= F.lit(dt.datetime(last_year + 1, 1, 1)))
+    if ranges is None:
+        return exact
     return exact & (ranges | outside)
 
 
