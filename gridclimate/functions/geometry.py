@@ -52,8 +52,7 @@ def explode_rings(df: DataFrame, geom_col: str, keep: list[str]) -> DataFrame:
 def explode_edges(df: DataFrame, geom_col: str, keep: list[str]) -> DataFrame:
     """One row per edge of every cleaned ring: keep..., part, ring, x1, y1, x2, y2."""
     rings = explode_rings(df, geom_col, keep)
-    edges = rings.select(*keep, "part", "ring", F.explode(ring_edges(clean_ring(F.col("verts")))).alias("e"))
-    return edges.select(*keep, "part", "ring", "e.x1", "e.y1", "e.x2", "e.y2")
+    return rings.select(*keep, "part", "ring", F.inline(ring_edges(clean_ring(F.col("verts")))))
 
 
 def round_geometry(geom: Column, decimals: int = 5, srid: int | None = None) -> Column:

@@ -37,6 +37,7 @@ def _floor_div(c: Column, size: float) -> Column:
 
 def scanline_intervals(edges: DataFrame, ys: DataFrame, keys: list[str], strip: float = STRIP_M) -> DataFrame:
     """Closed x-intervals (keys..., y, xa, xb) covering each polygon on each line y."""
+    ylo, yhi = F.least("y1", "y2"), F.greatest("y1", "y2")
     e = edges.select(
         *keys,
         "part",
@@ -44,28 +45,30 @@ def scanline_intervals(edges: DataFrame, ys: DataFrame, keys: list[str], strip:
         "y1",
         "x2",
         "y2",
-        F.least("y1", "y2").alias("ylo"),
-        F.greatest("y1", "y2").alias("yhi"),
+        F.explode(F.sequence(_floor_div(ylo, strip), _floor_div(yhi, strip))).alias("strip"),
+    )
+    lines = ys.select("y", _floor_div(F.col("y"), strip).alias("line_strip"))
+    cand = e.join(
+        lines,
+        (e["strip"] == lines["line_strip"]) & (F.least(e["y1"], e["y2"]) <= lines["y"]) & (lines["y"] <= F.greatest(e["y1"], e["y2"])),
     )
-    e = e.withColumn("strip", F.explode(F.sequence(_floor_div(F.col("ylo"), strip), _floor_div(F.col("yhi"), strip))))
-    lines = ys.select("y", _floor_div(F.col("y"), strip).alias("strip"))
-    cand = e.join(lines, "strip").where((F.col("ylo") <= F.col("y")) & (F.col("y") <= F.col("yhi")))
 
-    crosses = (F.col("y1") > F.col("y")) != (F.col("y2") > F.col("y"))
-    xc = F.col("x1") + (F.col("y") - F.col("y1")) * (F.col("x2") - F.col("x1")) / (F.col("y2") - F.col("y1"))
+    y = F.col("y")
+    crosses = (F.col("y1") > y) != (F.col("y2") > y)
+    xc = F.col("x1") + (y - F.col("y1")) * (F.col("x2") - F.col("x1")) / (F.col("y2") - F.col("y1"))
     crossings = cand.where(crosses).select(*keys, "part", "y", xc.alias("xc"))
     w = Window.partitionBy(*keys, "part", "y").orderBy("xc")
-    inside = (
-        crossings.withColumn("rn", F.row_number().over(w))
-        .withColumn("xn", F.lead("xc").over(w))
-        .where((F.col("rn") % 2 == 1) & F.col("xn").isNotNull())
-        .select(*keys, "y", F.col("xc").alias("xa"), F.col("xn").alias("xb"))
-    )
-    horizontal = cand.where((F.col("y1") == F.col("y")) & (F.col("y2") == F.col("y"))).select(
-        *keys, "y", F.least("x1", "x2").alias("xa"), F.greatest("x1", "x2").alias("xb")
+    inside = crossings.select(
+        *keys, "y", F.col("xc").alias("xa"), F.lead("xc").over(w).alias("xb"), F.row_number().over(w).alias("rn")
+    ).where((F.col("rn") % 2 == 1) & F.col("xb").isNotNull()).drop("rn")
+    # Boundary pieces on a line: horizontal edges lying on it, and vertices on it.
+    on_line = cand.where(F.col("y1") == y).select(
+        *keys,
+        "y",
+        F.when(F.col("y2") == y, F.least("x1", "x2")).otherwise(F.col("x1")).alias("xa"),
+        F.when(F.col("y2") == y, F.greatest("x1", "x2")).otherwise(F.col("x1")).alias("xb"),
     )
-    vertex = cand.where(F.col("y1") == F.col("y")).select(*keys, "y", F.col("x1").alias("xa"), F.col("x1").alias("xb"))
-    return inside.unionByName(horizontal).unionByName(vertex)
+    return inside.unionByName(on_line)
 
 
 def points_in_polygons(
