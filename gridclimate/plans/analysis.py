@@ -54,9 +54,7 @@ def cell_trends(spark: SparkSession, data_dir: str, years: tuple[int, int] = (19
 
 def region_area_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plain mean of each yearly metric over all land points of a municipality."""
-    pairs = store_and_reload(
-        maps.land_point_pairs(spark, cells.grid_points(spark, data_dir), data_dir), spark, "land_point_pairs"
-    )
+    pairs = maps.grid_land_pairs(spark, data_dir)
     y = yearly_metrics_frame(spark, data_dir)
     j = join_dimension(y, pairs, ["x", "y"])
     return j.groupBy(pad_code("kommunenummer").alias("region_code"), "type", "year").agg(

@@ -50,14 +50,21 @@ def populated_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cell_region_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """(cell_id, kommunenummer, region_code, region_name, region_count) for every touching pair."""
-    cells = populated_cells(spark, data_dir)
-    munis = municipality_areas(spark, data_dir)
-    pairs = polygons_intersect(cells, ["cell_id"], "geom", munis, ["kommunenummer"], "omrade")
-    attrs = munis.select("kommunenummer", "region_code", "region_name")
-    with_attrs = pairs.join(attrs, "kommunenummer")
-    counts = with_attrs.withColumn("region_count", F.count("*").over(Window.partitionBy("cell_id")).cast("int"))
-    return counts
+    """(cell_id, kommunenummer, region_code, region_name, region_count) for every touching pair.
+
+    Stored once per session and input state; ranking, overlaps, shared cells
+    and region populations all read it.
+    """
+
+    def build() -> DataFrame:
+        cells = populated_cells(spark, data_dir)
+        munis = municipality_areas(spark, data_dir)
+        pairs = polygons_intersect(cells, ["cell_id"], "geom", munis, ["kommunenummer"], "omrade")
+        attrs = munis.select("kommunenummer", "region_code", "region_name")
+        with_attrs = pairs.join(attrs, "kommunenummer")
+        return with_attrs.withColumn("region_count", F.count("*").over(Window.partitionBy("cell_id")).cast("int"))
+
+    return reuse_stage(spark, "cell_region_pairs", data_dir, ["population_grid", "municipalities"], build)
 
 
 def cell_region_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
