@@ -1,4 +1,4 @@
-"""Brute-force geometry in exact arithmetic, used as the reference in tests."""
+"""Brute-force geometry in exact arithmetic, giving the expected results in tests."""
 
 from __future__ import annotations
 
