@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridclimate.operators import metrics
-from gridclimate.session import store_and_reload
+from gridclimate.session import reuse_stage, store_and_reload
 from gridclimate.sources.grids import SNOW_VALUES, WEATHER_VALUES, clean_steps, snow_rows, weather_rows
 
 
@@ -32,9 +32,12 @@ def yearly_metrics_frame(
     return out
 
 
+GRID_INPUTS = ["grid_weather", "grid_snow"]
+
+
 def yearly_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five yearly metrics per grid point, stored as a table partitioned by year."""
-    return store_and_reload(yearly_metrics_frame(spark, data_dir), spark, "yearly_metrics", ["year"])
+    """Five yearly metrics per grid point, stored as a table partitioned by year (once per input state)."""
+    return reuse_stage(spark, "yearly_metrics", data_dir, GRID_INPUTS, lambda: yearly_metrics_frame(spark, data_dir), ["year"])
 
 
 def ski_days(spark: SparkSession, data_dir: str, threshold: float = metrics.SKI_DEPTH_CM) -> DataFrame:

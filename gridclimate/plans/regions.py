@@ -17,7 +17,7 @@ from gridclimate.functions.numeric import round_half_even
 from gridclimate.operators import metrics
 from gridclimate.operators.compare import exact_period_change, period_change
 from gridclimate.operators.joins import join_dimension
-from gridclimate.plans import cells
+from gridclimate.plans import cells, grids
 from gridclimate.session import fresh_path, reuse_stage, stage_ready, store_and_reload
 from gridclimate.sinks.files import write_keyed_csv, write_single_csv
 from gridclimate.sources.grids import calendar_day_filter, dedupe_steps, snow_rows, tag_rows, weather_rows
@@ -46,9 +46,20 @@ def metrics_at_points(
     points: DataFrame,
     years: list[tuple[int, int]] | None = None,
 ) -> DataFrame:
-    """Yearly metrics computed only for the grid points in ``points`` (x, y)."""
+    """Yearly metrics of the grid points in ``points`` (x, y).
+
+    Read from the stored yearly metrics when this session already has them,
+    else computed from the daily grids for those points only.
+    """
     pts = points.select("x", "y").distinct()
     pts = store_and_reload(pts, spark, "metric_points")
+    if stage_ready(spark, "yearly_metrics", data_dir, grids.GRID_INPUTS):
+        from gridclimate.sources.grids import any_of
+
+        stored = grids.yearly_metrics(spark, data_dir)
+        if years:
+            stored = stored.where(any_of([F.col("year").between(lo, hi) for lo, hi in years]))
+        return join_dimension(stored, pts, ["x", "y"], "left_semi")
     w = join_dimension(weather_rows(spark, data_dir, years), pts, ["x", "y"], "left_semi")
     s = join_dimension(snow_rows(spark, data_dir, years), pts, ["x", "y"], "left_semi")
     return metrics.weather_yearly(w).unionByName(metrics.snow_yearly(s))
