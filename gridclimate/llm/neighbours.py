@@ -75,7 +75,7 @@ class Forest:
 
 
 def nearest(
-    vectors: DataFrame, queries: DataFrame, k: int = 20, trees: int = 32, share: float = 1.0, block_rows: int = 4096
+    vectors: DataFrame, queries: DataFrame, k: int = 20, trees: int = 32, share: float = 1.25, block_rows: int = 4096
 ) -> DataFrame:
     """(query_id, rank, vec_id, score): the ``k`` vectors with the largest inner product found for each query.
 
