@@ -29,6 +29,7 @@ from gridclimate.session import store_and_reload, work_dir
 LOWER_BYTES = bytes(range(256)).lower()
 HALF = 0xFFFFFFFF
 BLOCK = 1 << 15
+MASKS_PER_ROW = 32
 
 
 def fingerprint(text: str | None, shingle_words: int, seed: int = 42) -> int:
@@ -111,8 +112,13 @@ def links(prints: DataFrame, max_bits: int = 4) -> DataFrame:
 
     crowd = near.join(met.where("n > 3").select("variant"), "variant", "left_semi").select("fp").distinct()
     parts = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    whole = crowd.repartition(parts, "fp").select(
-        "fp", F.explode(_variants(F.col("fp"), _masks(64, (max_bits + 1) // 2))).alias("variant")
+    # Variants are many for each fingerprint, so they are dealt to the tasks in small parts.
+    masks = _masks(64, (max_bits + 1) // 2)
+    shares = [masks[at : at + MASKS_PER_ROW] for at in range(0, len(masks), MASKS_PER_ROW)]
+    whole = (
+        crowd.select("fp", F.posexplode(F.array(*map(F.lit, shares))).alias("share", "masks"))
+        .repartition(parts, "fp", "share")
+        .select("fp", F.explode(F.transform("masks", lambda m: m.bitwiseXOR(F.col("fp")))).alias("variant"))
     )
     chained = whole.select(
         "fp", F.lag("fp").over(Window.partitionBy("variant").orderBy("fp")).alias("before")
