@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 
 import numpy as np
 from tokenizers import Tokenizer
 
-REMEMBERED = 400_000
+REMEMBERED = 800_000
 PIECE = re.compile(r"\s*\S+|\s+")
 # Python counts these control characters as white space, the tokenizer does not.
 SEPARATORS = re.compile("[\x1c-\x1f]")
@@ -39,8 +40,8 @@ class TextEncoder:
         return [np.frombuffer(b"".join(map(self._known.__getitem__, own)) + end, "<u4") for own in pieces]
 
     def _learn(self, new: list[str]) -> None:
-        for piece, found in zip(new, self._tokenizer.encode_batch(new, add_special_tokens=False)):
-            self._known[piece] = np.array(found.ids, "<u4").tobytes()
+        for piece, found in zip(new, self._tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+            self._known[piece] = struct.pack(f"<{len(found.ids)}I", *found.ids)
 
 
 def _pieces(text: str) -> list[str]:
