@@ -1,12 +1,11 @@
 """Upkeep of the stored yearly metrics table.
 
-The table is Parquet partitioned by ``dataset`` (weather, snow) and ``year``.
-A small manifest beside it (``_manifest``, ignored by readers of the data)
-lists the dataset-years whose write committed. Writes use dynamic partition
-overwrite: a partition is replaced only by a whole committed write, and a
-partition without a manifest entry (from a stopped run) is recomputed and
-replaced on the next run. Readers go through ``read_metrics_table``, which
-only shows manifest-listed partitions.
+Every write goes to a folder of its own, ``run=<id>``, partitioned by
+``dataset`` (weather, snow) and ``year``. A small manifest beside the data
+(``_manifest``) names the run that holds each dataset-year at present. A reader
+thus sees the old year until the new one is listed, and a stopped run changes
+nothing. A dataset-year without any rows is never listed as complete, so it is
+computed once its data arrives. Read the table with ``read_metrics_table``.
 """
 
 from __future__ import annotations
@@ -19,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gridclimate.operators import metrics
-from gridclimate.session import fresh_path
+from gridclimate.session import fresh_path, store
 from gridclimate.sources.grids import snow_rows, weather_rows
 
 FIRST_YEAR = {"weather": 1957, "snow": 1958}
@@ -57,11 +56,15 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def committed(spark: SparkSession, table_path: str) -> DataFrame:
-    """(dataset, year) of committed partitions."""
+    """(dataset, year, run) of the dataset-years that the table holds."""
     path = _manifest_path(table_path)
     if not _exists(spark, path):
-        return spark.createDataFrame([], "dataset string, year int")
-    return spark.read.schema(MANIFEST_SCHEMA).parquet(path).select("dataset", "year").distinct()
+        return spark.createDataFrame([], "dataset string, year int, run string")
+    # A run without rows for a dataset-year withdraws it: its run_id is null.
+    latest = spark.read.schema(MANIFEST_SCHEMA).parquet(path).groupBy("dataset", "year").agg(
+        F.max(F.struct("committed_at", "run_id")).alias("last")
+    )
+    return latest.where("last.run_id is not null").select("dataset", "year", F.col("last.run_id").alias("run"))
 
 
 def read_metrics_table(spark: SparkSession, table_path: str) -> DataFrame:
@@ -69,8 +72,10 @@ def read_metrics_table(spark: SparkSession, table_path: str) -> DataFrame:
     done = committed(spark, table_path)
     if not _exists(spark, table_path):
         return spark.createDataFrame([], "year int, type string, x double, y double, value double")
-    data = spark.read.schema(TABLE_SCHEMA).option("basePath", table_path).parquet(table_path)
-    return data.join(F.broadcast(done), ["dataset", "year"], "left_semi").select("year", "type", "x", "y", "value")
+    schema = T.StructType([*TABLE_SCHEMA.fields, T.StructField("run", T.StringType())])
+    data = spark.read.schema(schema).option("basePath", table_path).parquet(table_path)
+    current = data.join(F.broadcast(done), ["run", "dataset", "year"], "left_semi")
+    return current.select("year", "type", "x", "y", "value")
 
 
 def wanted_dataset_years(last_year: int, variable: str | None = None) -> list[tuple[str, int]]:
@@ -96,17 +101,16 @@ def write_dataset_years(spark: SparkSession, data_dir: str, table_path: str, tod
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    out = out.select("type", "x", "y", "value", "dataset", "year")
-    (
-        out.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("dataset", "year")
-        .parquet(table_path)
-    )
     run_id = uuid.uuid4().hex
+    run_path = f"{table_path.rstrip('/')}/run={run_id}"
+    store(out.select("type", "x", "y", "value", "dataset", "year"), run_path, ["dataset", "year"])
+    written = spark.read.schema(TABLE_SCHEMA).parquet(run_path).select("dataset", "year").distinct().collect()
+    arrived = {(r["dataset"], r["year"]) for r in written}
+    held = {(r["dataset"], r["year"]) for r in committed(spark, table_path).collect()}
     now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    manifest = spark.createDataFrame([(d, y, run_id, now) for d, y in todo], MANIFEST_SCHEMA)
-    manifest.coalesce(1).write.mode("append").parquet(_manifest_path(table_path))
+    entries = [(d, y, run_id if (d, y) in arrived else None, now) for d, y in todo if (d, y) in arrived | held]
+    if entries:
+        spark.createDataFrame(entries, MANIFEST_SCHEMA).coalesce(1).write.mode("append").parquet(_manifest_path(table_path))
 
 
 def incremental_yearly_load(

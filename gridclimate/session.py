@@ -8,6 +8,7 @@ disk.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 def build_session(
     master: str = "local[*]",
     app_name: str = "gridclimate",
-    shuffle_partitions: int = 8,
+    shuffle_partitions: int | None = None,
     extra: dict[str, str] | None = None,
     local_memory: str = "16g",
 ) -> SparkSession:
@@ -29,7 +30,6 @@ def build_session(
     builder = (
         SparkSession.builder.master(master)
         .appName(app_name)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
@@ -40,6 +40,9 @@ def build_session(
     )
     if master.startswith("local"):
         builder = builder.config("spark.driver.memory", local_memory)
+        shuffle_partitions = shuffle_partitions or 8
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
@@ -108,7 +111,7 @@ _STAGES: dict[tuple, tuple[str, object, tuple[str, ...]]] = {}
 
 
 def input_fingerprint(spark: SparkSession, data_dir: str, tables: list[str]) -> tuple:
-    """Size and latest modification time of each input table, to tell an unchanged input."""
+    """A digest of the path, size and modification time of every file of each input table."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     out = []
@@ -118,8 +121,11 @@ def input_fingerprint(spark: SparkSession, data_dir: str, tables: list[str]) ->
         if not fs.exists(p):
             out.append((t, None))
             continue
-        summary = fs.getContentSummary(p)
-        out.append((t, summary.getLength(), summary.getFileCount(), fs.getFileStatus(p).getModificationTime()))
+        files, seen = fs.listFiles(p, True), []
+        while files.hasNext():
+            f = files.next()
+            seen.append(f"{f.getPath().toString()} {f.getLen()} {f.getModificationTime()}")
+        out.append((t, hashlib.sha256("\n".join(sorted(seen)).encode()).hexdigest()))
     return tuple(out)
 
 
@@ -141,8 +147,7 @@ def reuse_stage(
     """A stage table built once per session and input state, then read back by every job needing it.
 
     ``build`` returns the lazy DataFrame; it is stored under the work folder
-    the first time. A changed input table (size, file count or modification
-    time) or other parameters give a new key and a new build.
+    the first time. A changed input table (path, size or time of any file) or other parameters give a new key and a new build.
     """
     key = (spark.sparkContext.applicationId, name, data_dir.rstrip("/"), input_fingerprint(spark, data_dir, tables), params)
     hit = _STAGES.get(key)

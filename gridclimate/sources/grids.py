@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from gridclimate.functions.numeric import nan_to_null
 from gridclimate.functions.text import year_from_name
-from gridclimate.sources.tables import read_table
+from gridclimate.sources.tables import read_table, require_columns
 
 WEATHER_VALUES = ["tg", "rr"]
 SNOW_VALUES = ["snow_depth"]
@@ -89,6 +89,7 @@ def tag_rows(raw: DataFrame, x: str, y: str, values: list[str], include_fixed: b
 
 def weather_rows(spark: SparkSession, data_dir: str, years: list[tuple[int, int]] | None = None) -> DataFrame:
     """Weather rows of selected files: time, x, y, tg, rr, pref (not yet de-duplicated)."""
+    require_columns(spark, data_dir, "grid_weather")
     raw = read_table(spark, data_dir, "grid_weather")
     cond = year_ranges_filter("time", years)
     if cond is not None:
@@ -98,6 +99,7 @@ def weather_rows(spark: SparkSession, data_dir: str, years: list[tuple[int, int]
 
 def snow_rows(spark: SparkSession, data_dir: str, years: list[tuple[int, int]] | None = None) -> DataFrame:
     """Snow rows of selected files: time, x, y, snow_depth, pref (not yet de-duplicated)."""
+    require_columns(spark, data_dir, "grid_snow")
     raw = read_table(spark, data_dir, "grid_snow")
     cond = year_ranges_filter("time", years)
     if cond is not None:

@@ -14,3 +14,11 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one landed table with its declared schema."""
     return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
+
+
+def require_columns(spark: SparkSession, data_dir: str, name: str) -> None:
+    """Stop when a landed table lacks a declared column, which would otherwise be read as missing values."""
+    landed = set(spark.read.parquet(table_path(data_dir, name)).columns)
+    missing = [c for c in TABLES[name].fieldNames() if c not in landed]
+    if missing:
+        raise ValueError(f"{name} has no column {', '.join(missing)}")

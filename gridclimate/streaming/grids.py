@@ -30,11 +30,11 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def grid_stream(spark: SparkSession, landing_dir: str, pattern: str, schema: T.StructType, max_files: int | None = None) -> DataFrame:
-    """Streaming scan of the grid files matching ``pattern`` in a landing folder."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+    """Streaming scan of the files and table folders matching ``pattern`` in a landing folder."""
+    reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", str(max_files))
-    return reader.parquet(landing_dir)
+    return reader.parquet(f"{landing_dir.rstrip('/')}/{pattern}")
 
 
 def merge_daily(
@@ -183,9 +183,12 @@ SNAPSHOT_DAYS = T.StructType(
 )
 
 
-def streamed_day_snapshot(spark: SparkSession, data_dir: str, month: int = 12, day: int = 24) -> DataFrame:
-    """Christmas Eve snapshot from the snow stream; a year's rows are revised as rows arrive."""
-    base = fresh_path(spark, "streamed_day_snapshot")
+def maintain_day_snapshot(spark: SparkSession, data_dir: str, base: str, month: int = 12, day: int = 24) -> DataFrame:
+    """Process what has newly arrived in the snow stream and return the snapshot.
+
+    ``base`` keeps the tables and the stream's progress. Calling again with
+    the same folder goes on where the last call stopped.
+    """
     lookup = regions.region_point_lookup(spark, data_dir)
     days_path, snap_path = f"{base}/days", f"{base}/snapshot"
     stream = grid_stream(spark, data_dir, "grid_snow*.parquet", GRID_SNOW)
@@ -206,3 +209,7 @@ def streamed_day_snapshot(spark: SparkSession, data_dir: str, month: int = 12, d
     out = spark.read.schema(schema).option("basePath", snap_path).parquet(snap_path)
     return out.select("year", "region_code", "region_name", "value", "population", "rank")
 
+
+def streamed_day_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Christmas Eve snapshot from the snow stream; a year's rows are revised as rows arrive."""
+    return maintain_day_snapshot(spark, data_dir, fresh_path(spark, "streamed_day_snapshot"))

@@ -58,3 +58,14 @@ def test_streamed_clean_weather_restart(spark, sf0001, tmp_path):
 def test_streamed_day_snapshot_equals_batch(spark, sf0001):
     got = streams.streamed_day_snapshot(spark, sf0001)
     assert approx_equal_rows(rows_of(got), rows_of(regions.day_snapshot_frame(spark, sf0001)))
+
+
+def test_stream_reads_table_folders_and_keeps_its_progress(spark, sf0001, tmp_path):
+    read_table(spark, sf0001, "grid_snow").repartition(3).write.parquet(f"{tmp_path}/in/grid_snow.parquet")
+    for name in ("population_grid", "municipalities"):
+        read_table(spark, sf0001, name).write.parquet(f"{tmp_path}/in/{name}.parquet")
+    read_table(spark, sf0001, "grid_weather").write.parquet(f"{tmp_path}/in/grid_weather.parquet")
+    expected = rows_of(regions.day_snapshot_frame(spark, sf0001))
+    for _ in range(2):
+        got = streams.maintain_day_snapshot(spark, f"{tmp_path}/in", f"{tmp_path}/state")
+        assert approx_equal_rows(rows_of(got), expected)
