@@ -100,7 +100,7 @@ def projection_vs_observed(spark: SparkSession, data_dir: str, area_value: str =
 def population_snow_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """Residents of each municipality's ranked cells living where ski days fell."""
     ranked = cells.ranked_cells_stage(spark, data_dir)
-    change = maps.change_map(spark, data_dir).where(F.col("type") == "ski_days")
+    change = maps.change_map(spark, data_dir, datasets=("snow",)).where(F.col("type") == "ski_days")
     losing_points = change.where(F.col("diff_abs") < 0).select("x", "y")
     pairs = cells.cell_point_pairs(spark, data_dir, ranked).select("cell_id", "x", "y")
     losing_cells = pairs.join(losing_points, ["x", "y"], "left_semi").select("cell_id").distinct()

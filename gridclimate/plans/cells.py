@@ -12,11 +12,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from gridclimate.functions.geometry import round_geometry
 from gridclimate.functions.text import pad_code, preferred_name
 from gridclimate.operators.spatial import points_in_polygons, polygons_intersect
-from gridclimate.session import reuse_stage, store_and_reload
+from gridclimate.session import fresh_path, reuse_stage, store_and_reload
+from gridclimate.sinks.files import geometry_json, write_geojson_features
 from gridclimate.sources.tables import read_table
 
+LAYER_SRID = 25833
+
 
 def municipalities_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
     """Municipality rows with exact repeats removed; region_code and region_name added."""
@@ -115,8 +119,11 @@ def ranked_cells_stage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ranked_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exclusive populated cells with their municipality and population rank."""
-    return ranked_cells_stage(spark, data_dir).select(*RANKED_COLUMNS)
+    """Exclusive populated cells with their municipality and population rank, also written as a map layer."""
+    ranked = ranked_cells_stage(spark, data_dir)
+    layer = ranked.withColumn("geom", round_geometry(F.col("geom"), 5, LAYER_SRID))
+    write_geojson_features(layer, fresh_path(spark, "ranked_cells_layer"), geometry_json("geom"), RANKED_COLUMNS, LAYER_SRID)
+    return ranked.select(*RANKED_COLUMNS)
 
 
 def shared_cells(spark: SparkSession, data_dir: str) -> DataFrame:

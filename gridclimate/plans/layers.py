@@ -180,6 +180,17 @@ def clean_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
     return checked.where(F.col("reason").isNull()).select("kommunenummer", "geom", F.col("repaired").cast("boolean"))
 
 
+def lonlat_geometry(geom: F.Column) -> F.Column:
+    """A geometry with its vertices as longitude and latitude."""
+
+    def vertex(p: F.Column) -> F.Column:
+        lon, lat = utm_to_lonlat(p["x"], p["y"])
+        return F.struct(F.round(lon, 7).alias("x"), F.round(lat, 7).alias("y"))
+
+    parts = F.transform(geom["parts"], lambda part: F.transform(part, lambda ring: F.transform(ring, vertex)))
+    return F.when(geom.isNotNull(), F.struct(F.lit(WEB_SRID).alias("srid"), parts.alias("parts")))
+
+
 def map_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the seven map layers and return (layer, srid, features) for each."""
     ranked = cells.ranked_cells_stage(spark, data_dir)
@@ -189,9 +200,9 @@ def map_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     top = ranked.where(F.col("rank") == 1).withColumn("geom", round_geometry(F.col("geom"), 5, WORKING_SRID))
     layers: list[tuple[str, int, DataFrame, F.Column, list[str]]] = []
     layers.append(("top_cells_utm33", WORKING_SRID, top, geometry_json("geom"), props_cell))
-    top_c = with_lonlat(_cell_centroids(ranked.where(F.col("rank") == 1)), "cx", "cy")
+    top_web = ranked.where(F.col("rank") == 1).withColumn("geom", lonlat_geometry(F.col("geom")))
     web_point = F.struct(F.lit("Point").alias("type"), F.array(F.round("lon", 5), F.round("lat", 5)).alias("coordinates"))
-    layers.append(("top_cells_wgs84", WEB_SRID, top_c, web_point, props_cell))
+    layers.append(("top_cells_wgs84", WEB_SRID, top_web, geometry_json("geom"), props_cell))
     all_cells = ranked.withColumn("geom", round_geometry(F.col("geom"), 5, WORKING_SRID))
     layers.append(("ranked_cells_utm33", WORKING_SRID, all_cells, geometry_json("geom"), props_cell + ["rank"]))
     top10 = with_lonlat(_cell_centroids(ranked.where(F.col("rank") <= 10)), "cx", "cy")

@@ -162,3 +162,8 @@ def reuse_stage(
     store(df, path, partition_by)
     _STAGES[key] = (path, df.schema, tuple(partition_by or ()))
     return reuse_stage(spark, name, data_dir, tables, build, partition_by, params)
+
+
+def forget_stages() -> None:
+    """Make the next jobs of this process build their stage tables anew."""
+    _STAGES.clear()

@@ -57,7 +57,10 @@ def geometry_json(geom_col: str) -> F.Column:
 
 
 def write_geojson_features(df: DataFrame, path: str, geometry: F.Column, properties: list[str], srid: int) -> None:
-    """Newline-delimited GeoJSON features with a CRS member; one feature per row."""
+    """One file of newline-delimited GeoJSON features with a CRS member; one feature per row.
+
+    Map tools open a layer as a single file, so one task writes it.
+    """
     feature = F.struct(
         F.lit("Feature").alias("type"),
         F.struct(*[F.col(c) for c in properties]).alias("properties"),
@@ -66,4 +69,4 @@ def write_geojson_features(df: DataFrame, path: str, geometry: F.Column, propert
             "crs"
         ),
     )
-    df.select(F.to_json(feature, {"ignoreNullFields": "false"}).alias("value")).write.mode("overwrite").text(path)
+    df.select(F.to_json(feature, {"ignoreNullFields": "false"}).alias("value")).coalesce(1).write.mode("overwrite").text(path)
