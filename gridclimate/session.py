@@ -36,7 +36,6 @@ def build_session(
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.sql.sources.partitionOverwriteMode", "dynamic")
     )
     if master.startswith("local"):
         builder = builder.config("spark.driver.memory", local_memory)
@@ -77,12 +76,12 @@ def fresh_path(spark: SparkSession, name: str) -> str:
 
 
 def store(df: DataFrame, path: str, partition_by: list[str] | None = None, fmt: str = "parquet") -> None:
-    """Write a stage table; a rerun into a fresh path never sees half a table."""
+    """Write a stage table and replace all of an earlier attempt at the same path."""
     if partition_by:
         # Let AQE size the output: rows of a partition value stay together
         # where they fit, large values are split, small ones coalesced.
         df = df.hint("rebalance", *partition_by)
-    writer = df.write.mode("overwrite").format(fmt)
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static").format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)

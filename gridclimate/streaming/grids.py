@@ -2,16 +2,22 @@
 
 Grid rows arrive as files in a landing folder, in any order and batching,
 with exact repeats possibly much later than the first copy. Each micro-batch
-is merged into a stored daily table (partitioned by year) with the same
-copy preference as the batch jobs: the copy from the file named for the
-step's year wins. The merge is idempotent, so a batch replayed after a
-restart changes nothing; progress lives in the query's checkpoint folder.
-Derived tables (yearly metrics, the Christmas snapshot) are recomputed for
-the years a batch touched and replace only those partitions.
+appends the rows that the daily table lacks to a folder of its own,
+``batch=<id>``, with the same copy preference as the batch jobs: the copy from
+the file named for the step's year wins. A batch replayed after a stop
+replaces only its own folder, so nothing is lost or counted twice. A table
+belongs to the checkpoint that numbers its batches; use both or neither.
+
+Derived tables (yearly metrics, the Christmas snapshot) are computed anew for
+the years that a batch added rows to. Each batch writes these years to its
+own folder too, and readers take a year from the last finished batch that
+holds it.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -19,14 +25,14 @@ from pyspark.sql import types as T
 from gridclimate.operators import metrics
 from gridclimate.plans import regions
 from gridclimate.schemas import GRID_SNOW, GRID_WEATHER
-from gridclimate.session import fresh_path
+from gridclimate.session import fresh_path, store
 from gridclimate.sources.grids import calendar_day_filter, tag_rows
 
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+STEP = ["time", "x", "y"]
+DAILY_WEATHER = "time timestamp_ntz, x double, y double, tg double, rr double, pref int, year int, batch long"
+DAILY_SNOW = "time timestamp_ntz, x double, y double, snow_depth double, pref int, year int, batch long"
+METRICS = "type string, x double, y double, value double, dataset string, year int, batch long"
+SNAPSHOT = "region_code string, region_name string, value double, population int, rank int, year int, batch long"
 
 
 def grid_stream(spark: SparkSession, landing_dir: str, pattern: str, schema: T.StructType, max_files: int | None = None) -> DataFrame:
@@ -37,62 +43,56 @@ def grid_stream(spark: SparkSession, landing_dir: str, pattern: str, schema: T.S
     return reader.parquet(f"{landing_dir.rstrip('/')}/{pattern}")
 
 
-def merge_daily(
-    spark: SparkSession, batch_tagged: DataFrame, table_path: str, values: list[str], schema: T.StructType
-) -> list[int]:
-    """Merge tagged rows (time, x, y, values..., pref) into the stored daily table.
+def finished_batches(spark: SparkSession, table_path: str) -> list[int]:
+    """Numbers of the batches whose folder was written to its end."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{table_path}/batch=*/_SUCCESS")
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
+    return sorted(int(f.getPath().getParent().getName().removeprefix("batch=")) for f in found or [])
+
+
+def read_batches(spark: SparkSession, table_path: str, schema: str, before: int | None = None) -> DataFrame:
+    """The rows of all finished batches, or of those before one of them."""
+    folders = [f"{table_path}/batch={b}" for b in finished_batches(spark, table_path) if before is None or b < before]
+    if not folders:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", table_path).parquet(*folders)
+
 
-    Returns the years touched. Only those year partitions are rewritten.
+def append_new_steps(spark: SparkSession, tagged: DataFrame, table_path: str, schema: str, batch_id: int) -> list[int]:
+    """Append the tagged rows (time, x, y, values..., pref) that the daily table lacks.
+
+    A row is new when no stored copy of its step is at least as good. Returns
+    the years that got rows.
+    """
+    values = [c for c in tagged.columns if c not in [*STEP, "pref"]]
+    incoming = tagged.groupBy(*STEP).agg(*[F.min_by(v, "pref").alias(v) for v in values], F.min("pref").alias("pref"))
+    incoming = incoming.withColumn("year", F.year("time").cast("int")).checkpoint()
+    years = [r["year"] for r in incoming.select("year").distinct().collect()]
+    stored = read_batches(spark, table_path, schema, batch_id).where(F.col("year").isin(years))
+    known = stored.groupBy(*STEP).agg(F.min("pref").alias("known"))
+    new = incoming.join(known, STEP, "left").where(F.col("known").isNull() | (F.col("pref") < F.col("known"))).drop("known")
+    path = f"{table_path}/batch={batch_id}"
+    store(new, path, ["year"])
+    added = read_batches(spark, table_path, schema).where(F.col("batch") == batch_id)
+    return [r["year"] for r in added.select("year").distinct().collect()]
+
+
+def read_daily(spark: SparkSession, table_path: str, schema: str) -> DataFrame:
+    """The daily table: each step once, in its best copy.
+
+    Only copies from other files can have been bettered by a later batch, and
+    these are few.
     """
-    incoming = batch_tagged.groupBy("time", "x", "y").agg(
-        *[F.min_by(v, "pref").alias(v) for v in values], F.min("pref").alias("pref")
-    )
-    incoming = incoming.withColumn("year", F.year("time").cast("int")).checkpoint(eager=True)
-    years = sorted(r["year"] for r in incoming.select("year").distinct().collect())
-    if not years:
-        return []
-    merged = incoming
-    if _exists(spark, table_path):
-        stored = spark.read.schema(schema).option("basePath", table_path).parquet(table_path).where(
-            F.col("year").isin(*years)
-        )
-        both = stored.unionByName(incoming)
-        merged = both.groupBy("time", "x", "y", "year").agg(
-            *[F.min_by(v, "pref").alias(v) for v in values], F.min("pref").alias("pref")
-        )
-        # Break the read of the partitions that are about to be replaced.
-        merged = merged.checkpoint(eager=True)
-    (
-        merged.select(*[f.name for f in schema.fields])
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("year")
-        .parquet(table_path)
-    )
-    return years
-
-
-DAILY_WEATHER = T.StructType(
-    [
-        T.StructField("time", T.TimestampNTZType()),
-        T.StructField("x", T.DoubleType()),
-        T.StructField("y", T.DoubleType()),
-        T.StructField("tg", T.DoubleType()),
-        T.StructField("rr", T.DoubleType()),
-        T.StructField("pref", T.IntegerType()),
-        T.StructField("year", T.IntegerType()),
-    ]
-)
-DAILY_SNOW = T.StructType(
-    [
-        T.StructField("time", T.TimestampNTZType()),
-        T.StructField("x", T.DoubleType()),
-        T.StructField("y", T.DoubleType()),
-        T.StructField("snow_depth", T.DoubleType()),
-        T.StructField("pref", T.IntegerType()),
-        T.StructField("year", T.IntegerType()),
-    ]
-)
+    rows = read_batches(spark, table_path, schema).drop("batch")
+    own, other = rows.where(F.col("pref") == 0), rows.where(F.col("pref") != 0)
+    return own.unionByName(other.join(own.select(*STEP), STEP, "left_anti"))
+
+
+def read_newest(spark: SparkSession, table_path: str, schema: str, keys: list[str]) -> DataFrame:
+    """A derived table: the rows of each key (such as a year) from the last batch that holds it."""
+    rows = read_batches(spark, table_path, schema)
+    newest = rows.groupBy(*keys).agg(F.max("batch").alias("batch"))
+    return rows.join(F.broadcast(newest), [*keys, "batch"], "left_semi").select(*[c for c in rows.columns if c != "batch"])
 
 
 def _run(stream: DataFrame, handler, checkpoint: str) -> None:
@@ -105,15 +105,11 @@ def land_clean_weather(spark: SparkSession, landing_dir: str, table_path: str, c
     stream = grid_stream(spark, landing_dir, "grid_weather*.parquet", GRID_WEATHER, max_files)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        merge_daily(spark, tag_rows(batch, "X", "Y", ["tg", "rr"]), table_path, ["tg", "rr"], DAILY_WEATHER)
+        append_new_steps(spark, tag_rows(batch, "X", "Y", ["tg", "rr"]), table_path, DAILY_WEATHER, batch_id)
 
     _run(stream, handle, checkpoint)
 
 
-def read_daily(spark: SparkSession, table_path: str, schema: T.StructType) -> DataFrame:
-    return spark.read.schema(schema).option("basePath", table_path).parquet(table_path)
-
-
 def streamed_clean_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned daily weather table after the whole weather stream has been processed."""
     base = fresh_path(spark, "streamed_clean_weather")
@@ -121,49 +117,27 @@ def streamed_clean_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_daily(spark, f"{base}/table", DAILY_WEATHER).select("time", "x", "y", "tg", "rr")
 
 
-METRICS_TABLE = T.StructType(
-    [
-        T.StructField("type", T.StringType()),
-        T.StructField("x", T.DoubleType()),
-        T.StructField("y", T.DoubleType()),
-        T.StructField("value", T.DoubleType()),
-        T.StructField("dataset", T.StringType()),
-        T.StructField("year", T.IntegerType()),
-    ]
-)
-
-
-def _refresh_metrics(spark: SparkSession, daily_path: str, schema, dataset: str, years: list[int], metrics_path: str) -> None:
-    daily = read_daily(spark, daily_path, schema).where(F.col("year").isin(*years)).drop("year")
-    yearly = metrics.weather_yearly(daily) if dataset == "weather" else metrics.snow_yearly(daily)
-    out = yearly.withColumn("dataset", F.lit(dataset)).select("type", "x", "y", "value", "dataset", "year")
-    out = out.checkpoint(eager=True)
-    out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("dataset", "year").parquet(
-        metrics_path
-    )
-
-
 def maintain_yearly_metrics(
     spark: SparkSession, landing_dir: str, base: str, max_files: int | None = None
 ) -> DataFrame:
-    """Run both grid streams; keep daily tables and the metrics table current; return the metrics."""
-    metrics_path = f"{base}/metrics"
-    for dataset, pattern, schema, raw_schema, x, y, values in [
-        ("weather", "grid_weather*.parquet", DAILY_WEATHER, GRID_WEATHER, "X", "Y", ["tg", "rr"]),
-        ("snow", "grid_snow*.parquet", DAILY_SNOW, GRID_SNOW, "x", "y", ["snow_depth"]),
+    """Run both grid streams; keep daily tables and the metrics tables current; return the metrics."""
+    tables = []
+    for dataset, pattern, raw_schema, schema, x, y, values, yearly in [
+        ("weather", "grid_weather*.parquet", GRID_WEATHER, DAILY_WEATHER, "X", "Y", ["tg", "rr"], metrics.weather_yearly),
+        ("snow", "grid_snow*.parquet", GRID_SNOW, DAILY_SNOW, "x", "y", ["snow_depth"], metrics.snow_yearly),
     ]:
-        daily_path = f"{base}/daily_{dataset}"
+        daily_path, metrics_path = f"{base}/daily_{dataset}", f"{base}/metrics_{dataset}"
         stream = grid_stream(spark, landing_dir, pattern, raw_schema, max_files)
 
-        def handle(batch: DataFrame, batch_id: int, dataset=dataset, schema=schema, x=x, y=y, values=values, daily_path=daily_path) -> None:
-            years = merge_daily(spark, tag_rows(batch, x, y, values), daily_path, values, schema)
-            if years:
-                _refresh_metrics(spark, daily_path, schema, dataset, years, metrics_path)
+        def handle(batch: DataFrame, batch_id: int) -> None:
+            years = append_new_steps(spark, tag_rows(batch, x, y, values), daily_path, schema, batch_id)
+            daily = read_daily(spark, daily_path, schema).where(F.col("year").isin(years)).drop("year")
+            out = yearly(daily).withColumn("dataset", F.lit(dataset))
+            store(out.select("type", "x", "y", "value", "dataset", "year"), f"{metrics_path}/batch={batch_id}", ["year"])
 
         _run(stream, handle, f"{base}/checkpoint_{dataset}")
-    return spark.read.schema(METRICS_TABLE).option("basePath", metrics_path).parquet(metrics_path).select(
-        "year", "type", "x", "y", "value"
-    )
+        tables.append(read_newest(spark, metrics_path, METRICS, ["year"]))
+    return reduce(DataFrame.unionByName, tables).select("year", "type", "x", "y", "value")
 
 
 def streamed_yearly_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -171,18 +145,6 @@ def streamed_yearly_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return maintain_yearly_metrics(spark, data_dir, fresh_path(spark, "streamed_yearly_metrics"))
 
 
-SNAPSHOT_DAYS = T.StructType(
-    [
-        T.StructField("time", T.TimestampNTZType()),
-        T.StructField("x", T.DoubleType()),
-        T.StructField("y", T.DoubleType()),
-        T.StructField("snow_depth", T.DoubleType()),
-        T.StructField("pref", T.IntegerType()),
-        T.StructField("year", T.IntegerType()),
-    ]
-)
-
-
 def maintain_day_snapshot(spark: SparkSession, data_dir: str, base: str, month: int = 12, day: int = 24) -> DataFrame:
     """Process what has newly arrived in the snow stream and return the snapshot.
 
@@ -195,18 +157,12 @@ def maintain_day_snapshot(spark: SparkSession, data_dir: str, base: str, month:
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         kept = batch.where(calendar_day_filter("time", month, day))
-        years = merge_daily(spark, tag_rows(kept, "x", "y", ["snow_depth"]), days_path, ["snow_depth"], SNAPSHOT_DAYS)
-        if not years:
-            return
-        daily = read_daily(spark, days_path, SNAPSHOT_DAYS).where(F.col("year").isin(*years))
-        snap = regions.snapshot_from_days(daily, lookup).checkpoint(eager=True)
-        snap.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("year").parquet(snap_path)
+        years = append_new_steps(spark, tag_rows(kept, "x", "y", ["snow_depth"]), days_path, DAILY_SNOW, batch_id)
+        daily = read_daily(spark, days_path, DAILY_SNOW).where(F.col("year").isin(years))
+        store(regions.snapshot_from_days(daily, lookup), f"{snap_path}/batch={batch_id}", ["year"])
 
     _run(stream, handle, f"{base}/checkpoint")
-    schema = "region_code string, region_name string, value double, population int, rank int, year int"
-    if not _exists(spark, snap_path):
-        return spark.createDataFrame([], "year int, region_code string, region_name string, value double, population int, rank int")
-    out = spark.read.schema(schema).option("basePath", snap_path).parquet(snap_path)
+    out = read_newest(spark, snap_path, SNAPSHOT, ["year"])
     return out.select("year", "region_code", "region_name", "value", "population", "rank")
 
 
