@@ -9,7 +9,6 @@ from gridclimate.functions.text import pad_code
 from gridclimate.operators.joins import join_dimension
 from gridclimate.plans import cells, external, grids, maps, regions
 from gridclimate.plans.grids import yearly_metrics_frame
-from gridclimate.session import store_and_reload
 from gridclimate.sources.tables import read_table
 
 NORMAL = (1961, 1990)
@@ -42,11 +41,8 @@ def cell_anomalies(spark: SparkSession, data_dir: str, normal: tuple[int, int] =
 
 def cell_trends(spark: SparkSession, data_dir: str, years: tuple[int, int] = (1961, 2020)) -> DataFrame:
     """Least-squares trend per land point and metric over the years present, per decade."""
-    y = yearly_metrics_frame(spark, data_dir, [years])
-    y = store_and_reload(y, spark, "yearly_metrics_for_trends")
-    land = store_and_reload(maps.on_land(spark, y, data_dir), spark, "trend_land_points")
-    on_land = y.join(land, ["x", "y"], "left_semi")
-    return on_land.groupBy("type", "x", "y").agg(
+    y = yearly_metrics_frame(spark, data_dir, [years], points=maps.stored_land_points(spark, data_dir))
+    return y.groupBy("type", "x", "y").agg(
         (F.regr_slope(F.col("value"), F.col("year").cast("double")) * 10).alias("slope_per_decade"),
         F.count("value").cast("long").alias("year_count"),
     )

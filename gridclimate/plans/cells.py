@@ -85,8 +85,13 @@ def ranked_cells_frame(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("cell_id", "region_code", "region_name")
     )
     joined = exclusive.join(cells, "cell_id")
-    w = Window.partitionBy("region_code").orderBy(F.desc("population"), F.asc("cell_id"))
-    return joined.withColumn("rank", F.row_number().over(w).cast("int")).select(
+    # A region may hold a large share of all cells, so only cells of equal population are
+    # numbered together, from the number of more populated cells in the region on.
+    size = ["region_code", "population"]
+    more = Window.partitionBy("region_code").orderBy(F.desc("population")).rowsBetween(Window.unboundedPreceding, -1)
+    ahead = joined.groupBy(*size).count().select(*size, F.coalesce(F.sum("count").over(more), F.lit(0)).alias("ahead"))
+    position = F.row_number().over(Window.partitionBy(*size).orderBy("cell_id"))
+    return joined.join(ahead, size).withColumn("rank", (F.col("ahead") + position).cast("int")).select(
         "cell_id",
         "region_code",
         "region_name",

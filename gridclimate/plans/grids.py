@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridclimate.operators import metrics
+from gridclimate.operators.joins import join_dimension
 from gridclimate.session import reuse_stage, store_and_reload
 from gridclimate.sources.grids import SNOW_VALUES, WEATHER_VALUES, clean_steps, snow_rows, weather_rows
 
@@ -15,17 +16,23 @@ def yearly_metrics_frame(
     data_dir: str,
     years: list[tuple[int, int]] | None = None,
     datasets: tuple[str, ...] = ("weather", "snow"),
+    points: DataFrame | None = None,
 ) -> DataFrame:
     """Lazy yearly metrics (year, type, x, y, value) of both grids.
 
     ``years`` limits the scan to inclusive year ranges; the range reaches the
-    Parquet reader as a time filter.
+    Parquet reader as a time filter. ``points``, a stored table of (x, y),
+    limits it to those points before any row is shuffled.
     """
+
+    def wanted(rows: DataFrame) -> DataFrame:
+        return rows if points is None else join_dimension(rows, points, ["x", "y"], "left_semi")
+
     parts = []
     if "weather" in datasets:
-        parts.append(metrics.weather_yearly(weather_rows(spark, data_dir, years)))
+        parts.append(metrics.weather_yearly(wanted(weather_rows(spark, data_dir, years))))
     if "snow" in datasets:
-        parts.append(metrics.snow_yearly(snow_rows(spark, data_dir, years)))
+        parts.append(metrics.snow_yearly(wanted(snow_rows(spark, data_dir, years))))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -221,7 +221,7 @@ def map_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     for name, srid, df, geometry, props in layers:
         path = f"{root}/{name}"
         write_geojson_features(df, path, geometry, props, srid)
-        written = spark.read.text(path)
+        written = spark.read.text(path).where(F.ltrim(F.col("value"), F.lit(",")).startswith('{"type":"Feature",'))
         counts.append(written.agg(F.count("*").cast("long").alias("features")).select(
             F.lit(name).alias("layer"), F.lit(srid).alias("srid"), "features"
         ))

@@ -20,8 +20,7 @@ from gridclimate.operators.joins import join_dimension
 from gridclimate.plans import cells, grids
 from gridclimate.session import fresh_path, reuse_stage, stage_ready, store_and_reload
 from gridclimate.sinks.files import write_keyed_csv, write_single_csv
-from gridclimate.sources.grids import calendar_day_filter, dedupe_steps, snow_rows, tag_rows, weather_rows
-from gridclimate.sources.tables import read_table
+from gridclimate.sources.grids import calendar_day_filter, dedupe_steps, snow_rows, weather_rows
 
 BASELINE = (1960, 1969)
 LATEST = (2013, 2022)
@@ -136,6 +135,7 @@ def _region_change(series: DataFrame, baseline, latest) -> DataFrame:
 def region_changes(spark: SparkSession, data_dir: str, baseline=BASELINE, latest=LATEST) -> DataFrame:
     """Per municipality and metric, period means with difference and ratio; every pair kept."""
     out = _region_change(region_series(spark, data_dir, [baseline, latest]), baseline, latest)
+    out = store_and_reload(out, spark, "region_changes")
     write_single_csv(out, fresh_path(spark, "region_changes_file"), out.columns, ["code", "type"])
     return out
 
@@ -239,15 +239,17 @@ def snapshot_from_days(daily: DataFrame, lookup: DataFrame) -> DataFrame:
     )
 
 
-def day_snapshot_frame(spark: SparkSession, data_dir: str, month: int = 12, day: int = 24) -> DataFrame:
+def day_snapshot_frame(
+    spark: SparkSession, data_dir: str, month: int = 12, day: int = 24, years: list[tuple[int, int]] | None = None
+) -> DataFrame:
     """Snow depth on one calendar day per municipality and year, NULLs kept.
 
     Only the chosen calendar day is de-duplicated and joined; the lookup of
-    grid points is replicated to the scan when it is small.
+    grid points is replicated to the scan when it is small. ``years`` limits
+    the scan to inclusive year ranges.
     """
     lookup = region_point_lookup(spark, data_dir)
-    raw = read_table(spark, data_dir, "grid_snow").where(calendar_day_filter("time", month, day))
-    tagged = tag_rows(raw, "x", "y", ["snow_depth"])
+    tagged = snow_rows(spark, data_dir, years).where(calendar_day_filter("time", month, day))
     tagged = join_dimension(tagged, lookup.select("x", "y").distinct(), ["x", "y"], "left_semi")
     daily = dedupe_steps(tagged.repartition("x", "y"), ["snow_depth"])
     return snapshot_from_days(daily, lookup)
@@ -261,15 +263,15 @@ def day_snapshot(spark: SparkSession, data_dir: str, month: int = 12, day: int =
 
 
 def snapshot_lookup(spark: SparkSession, data_dir: str, name: str | None = None, year: int = 2018) -> DataFrame:
-    """The snapshot rows of one municipality name and year (several regions may share a name)."""
-    snap = day_snapshot_frame(spark, data_dir)
+    """The snapshot rows of one municipality name and year (several regions may share a name).
+
+    Without a name, that of the municipality with the lowest code is looked up.
+    """
+    snap = day_snapshot_frame(spark, data_dir, years=[(year, year)])
     if name is None:
-        # Without a name, look up the name of the municipality with the lowest code.
-        first = snap.agg(F.min_by("region_name", "region_code").alias("region_name"))
-        return snap.join(first, "region_name").where(F.col("year") == year).select(
-            "year", "region_code", "region_name", "value", "population", "rank"
-        )
-    return snap.where((F.col("region_name") == name) & (F.col("year") == year))
+        first = region_point_lookup(spark, data_dir).agg(F.min_by("region_name", "region_code").alias("region_name"))
+        return snap.join(first, "region_name", "left_semi").select(snap.columns)
+    return snap.where(F.col("region_name") == name)
 
 
 def white_christmas_share(spark: SparkSession, data_dir: str, threshold: float = 0.0) -> DataFrame:

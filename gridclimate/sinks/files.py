@@ -21,7 +21,8 @@ def write_csv(df: DataFrame, path: str, columns: list[str]) -> None:
 
 def write_single_csv(df: DataFrame, path: str, columns: list[str], order: list[str]) -> None:
     """One headed, ordered CSV file for a small result (the row count is bounded by the caller)."""
-    df.select(*columns).orderBy(*order).coalesce(1).write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    one = df.select(*columns).repartition(1).sortWithinPartitions(*order)
+    one.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
 
 
 def write_keyed_csv(df: DataFrame, path: str, key: str, columns: list[str], order: list[str]) -> None:
@@ -57,16 +58,24 @@ def geometry_json(geom_col: str) -> F.Column:
 
 
 def write_geojson_features(df: DataFrame, path: str, geometry: F.Column, properties: list[str], srid: int) -> None:
-    """One file of newline-delimited GeoJSON features with a CRS member; one feature per row.
+    """One GeoJSON FeatureCollection, a feature per row and line, in the order of their text.
 
-    Map tools open a layer as a single file, so one task writes it.
+    Map tools open a layer as a single file, so one task writes it. Each
+    feature names the coordinate system too, so its line can be read alone.
     """
+    spark = df.sparkSession
+    crs = F.struct(F.lit("name").alias("type"), F.struct(F.lit(f"EPSG:{srid}").alias("name")).alias("properties"))
     feature = F.struct(
         F.lit("Feature").alias("type"),
         F.struct(*[F.col(c) for c in properties]).alias("properties"),
         geometry.alias("geometry"),
-        F.struct(F.lit("name").alias("type"), F.struct(F.lit(f"EPSG:{srid}").alias("name")).alias("properties")).alias(
-            "crs"
-        ),
+        crs.alias("crs"),
     )
-    df.select(F.to_json(feature, {"ignoreNullFields": "false"}).alias("value")).coalesce(1).write.mode("overwrite").text(path)
+    head = f'{{"type":"FeatureCollection","crs":{{"type":"name","properties":{{"name":"EPSG:{srid}"}}}},"features":['
+    frame = spark.createDataFrame([(0, head), (2, "]}")], "part int, value string")
+    features = df.select(F.lit(1).alias("part"), F.to_json(feature, {"ignoreNullFields": "false"}).alias("value"))
+    lines = frame.unionByName(features).repartition(1).sortWithinPartitions("part", "value")
+    # In a single sorted partition the id is the line number: the first feature has 1.
+    lines = lines.withColumn("line", F.monotonically_increasing_id())
+    comma = F.when((F.col("part") == 1) & (F.col("line") > 1), F.lit(",")).otherwise(F.lit(""))
+    lines.select(F.concat(comma, "value").alias("value")).write.mode("overwrite").text(path)
