@@ -32,7 +32,9 @@ def test_top_cells_are_polygons_in_longitude_and_latitude(spark, sf0001):
     write_geojson_features(web, path, geometry_json("geom"), ["cell_id"], layers.WEB_SRID)
     files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(path).collect()
     assert len(files) == 1
-    features = [json.loads(line) for line in bytes(files[0].content).decode().splitlines()]
+    layer = json.loads(bytes(files[0].content))
+    assert layer["type"] == "FeatureCollection" and layer["crs"]["properties"]["name"] == "EPSG:4326"
+    features = layer["features"]
     assert len(features) == top.count()
     for f in features:
         ring = f["geometry"]["coordinates"][0][0]

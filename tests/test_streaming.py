@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import pytest
 from conftest import approx_equal_rows, rows_of
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from gridclimate.plans import grids, regions
@@ -69,3 +71,21 @@ def test_stream_reads_table_folders_and_keeps_its_progress(spark, sf0001, tmp_pa
     for _ in range(2):
         got = streams.maintain_day_snapshot(spark, f"{tmp_path}/in", f"{tmp_path}/state")
         assert approx_equal_rows(rows_of(got), expected)
+
+
+def test_a_stop_between_the_writes_of_a_batch_loses_nothing(spark, sf0001, tmp_path, monkeypatch):
+    read_table(spark, sf0001, "grid_weather").write.parquet(f"{tmp_path}/in/grid_weather.parquet")
+    table, progress = f"{tmp_path}/table", f"{tmp_path}/progress"
+    append = streams.append_new_steps
+
+    def stopped(*args):
+        append(*args)
+        raise RuntimeError("stopped after the write")
+
+    monkeypatch.setattr(streams, "append_new_steps", stopped)
+    with pytest.raises(StreamingQueryException):
+        streams.land_clean_weather(spark, f"{tmp_path}/in", table, progress)
+    monkeypatch.setattr(streams, "append_new_steps", append)
+    streams.land_clean_weather(spark, f"{tmp_path}/in", table, progress)
+    got = streams.read_daily(spark, table, streams.DAILY_WEATHER).select("time", "x", "y", "tg", "rr")
+    assert approx_equal_rows(rows_of(got), rows_of(grids.clean_weather_frame(spark, sf0001)))
