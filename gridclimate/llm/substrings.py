@@ -4,7 +4,9 @@ A gear hash rolls over the bytes of a text, and a chunk ends where its upper
 bits are zero. Cuts depend only on the last bytes before them, so text that is
 inserted or removed shifts no later chunk. Chunks are compared by digest. A
 run of neighbouring chunks that other documents hold too is a repeated
-passage; it stays where it occurs first and can be taken out elsewhere.
+passage. It is split where the document stops or begins to be the first that
+holds its chunks, so every chunk stays where it occurs first and can be taken
+out elsewhere.
 """
 
 from __future__ import annotations
@@ -63,9 +65,11 @@ def repeated_passages(docs: DataFrame, min_bytes: int = 160) -> DataFrame:
     """(doc_id, start, end, first_doc, is_first): runs of repeated chunks, in bytes of the UTF-8 text.
 
     A run counts from ``min_bytes``; the repeated text may reach up to about a
-    chunk further on each side. ``first_doc`` is the smallest doc_id that
-    holds the run's first chunk, and ``is_first`` marks its own run. Null and
-    empty texts have none, and rows that share a doc_id count as one document.
+    chunk further on each side. Its parts are returned one by one: ``is_first``
+    marks those whose chunks all occur here first, the others hold only chunks
+    of earlier documents. ``first_doc`` is the smallest doc_id that holds the
+    part's first chunk. Null and empty texts have none, and rows that share a
+    doc_id count as one document.
     """
     found = chunks(docs)
     shared = (
@@ -79,26 +83,36 @@ def repeated_passages(docs: DataFrame, min_bytes: int = 160) -> DataFrame:
 
 
 def runs(hits: DataFrame, min_bytes: int) -> DataFrame:
-    """Join neighbouring chunks of each document."""
+    """Join neighbouring chunks of each document, and split long enough runs by whether the document holds them first."""
 
     def rows(ids: list, all_chunks: list) -> Iterator[tuple]:
         for doc_id, found in zip(ids, all_chunks):
-            begin, end, first = None, None, None
+            begin, end, parts = None, None, []
             for chunk in [*found, {"start": -1, "size": 0, "first_doc": None}]:
-                if chunk["start"] == end:
-                    end += chunk["size"]
-                    continue
-                if begin is not None and end - begin >= min_bytes:
-                    yield doc_id, begin, end, first, int(first == doc_id)
-                begin, end, first = chunk["start"], chunk["start"] + chunk["size"], chunk["first_doc"]
+                if chunk["start"] != end:
+                    if parts and end - begin >= min_bytes:
+                        for (start, first), (stop, _) in zip(parts, [*parts[1:], (end, None)]):
+                            yield doc_id, start, stop, first, int(first == doc_id)
+                    begin, end, parts = chunk["start"], chunk["start"], []
+                if not parts or (parts[-1][1] == doc_id) != (chunk["first_doc"] == doc_id):
+                    parts.append((end, chunk["first_doc"]))
+                end += chunk["size"]
 
     schema = "doc_id long, start long, end long, first_doc long, own int"
     found = map_rows(hits, ["doc_id", "chunks"], schema, rows)
     return found.select("doc_id", "start", "end", "first_doc", (F.col("own") == 1).alias("is_first"))
 
 
+def inside_character(raw: bytes, at: int) -> bool:
+    """Whether a cut at this byte would split a UTF-8 character."""
+    return at < len(raw) and raw[at] & 0xC0 == 0x80
+
+
 def drop_repeats(docs: DataFrame, passages: DataFrame) -> DataFrame:
-    """``docs`` (doc_id, text) without the repeated passages that occur earlier in another document."""
+    """``docs`` (doc_id, text) without the repeated passages that occur earlier in another document.
+
+    A character that a passage holds only in part stays.
+    """
     spans = passages.where("not is_first").groupBy("doc_id").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
 
     def rows(ids: list, texts: list, all_spans: list) -> Iterator[tuple]:
@@ -106,9 +120,14 @@ def drop_repeats(docs: DataFrame, passages: DataFrame) -> DataFrame:
             if text is not None and found:
                 raw, at, kept = text.encode("utf-8", "replace"), 0, []
                 for span in found:
-                    kept.append(raw[at : span["start"]].decode("utf-8", "ignore"))
-                    at = span["end"]
-                text = "".join(kept) + raw[at:].decode("utf-8", "ignore")
+                    start, end = span["start"], span["end"]
+                    while start < end and inside_character(raw, start):
+                        start += 1
+                    while start < end and inside_character(raw, end):
+                        end -= 1
+                    kept.append(raw[at:start])
+                    at = end
+                text = b"".join([*kept, raw[at:]]).decode("utf-8", "ignore")
             yield doc_id, text
 
     return map_rows(docs.select("doc_id", "text").join(spans, "doc_id", "left"), ["doc_id", "text", "spans"], "doc_id long, text string", rows)

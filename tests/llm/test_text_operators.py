@@ -137,6 +137,15 @@ def test_repeated_passage_is_found_despite_shifts(make_docs, odd_docs, words):
     assert passage in left[20] and len(left[21]) < len(passage) and left[1] is None
 
 
+def test_copies_that_open_with_an_earlier_line_stay_once(make_docs, words):
+    line, passage = " ".join(words[:40]), "é".join(words[100:300])
+    docs = make_docs([(1, line + " " + " ".join(words[400:450])), *((i, f"{line} {passage}") for i in (2, 3, 4))])
+    found = substrings.repeated_passages(docs)
+    left = {r.doc_id: r.text for r in substrings.drop_repeats(docs, found).collect()}
+    assert line in left[1] and passage[300:] in left[2] and len(left[2]) < len(line + passage) - 100
+    assert len(left[3]) < 100 and len(left[4]) < 100
+
+
 def test_neighbours_reach_recall_and_exact_scores(spark):
     x = np.random.default_rng(3).standard_normal((3000, 32))
     rows = [(i, v) for i, v in enumerate(x.tolist())]
