@@ -1,8 +1,9 @@
 """Toxic text by compression distance.
 
 Two zstandard dictionaries are made from labelled text: one holds what
-ordinary documents say most, the other what toxic documents say far more often
-than ordinary ones. Each window of a text is compressed with both. A window
+ordinary documents say most, the other the words and word stems that toxic
+documents repeat far more often than ordinary ones. Stems matter where
+toxicity shows as many rare forms of one word. Each window of a text is compressed with both. A window
 that gets shorter with the toxic dictionary by some bytes counts as a hit, and
 the hits of a document are calibrated to a probability. The number of bytes is
 the one that explains the training labels best.
@@ -10,6 +11,7 @@ the one that explains the training labels best.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -30,6 +32,9 @@ PARAMETERS = dict(
     min_match=4, strategy=3, write_content_size=0, write_checksum=0, write_dict_id=0, format=zstandard.FORMAT_ZSTD1_MAGICLESS
 )
 REMEMBERED = 300_000
+STEM_LETTERS = range(4, 9)
+# More occurrences in one document tell no more.
+MOST_REPEATS = 8
 
 
 class Distance(dict):
@@ -98,39 +103,55 @@ def hit_rates(saved: np.ndarray, least: int) -> np.ndarray:
 def dictionaries(training: DataFrame) -> tuple[bytes, bytes]:
     """Ordinary and toxic dictionary content from rows of (doc_id, text, label).
 
-    Words are counted by documents. Only as many as fill a dictionary reach
-    the driver.
+    Words and their stems are counted in every document; a whole word ends
+    with a space. Only as many as fill a dictionary reach the driver.
     """
 
     def rows(labels: list, texts: list) -> Iterator[tuple]:
         for label, text in zip(labels, texts):
-            yield label, [w.decode("utf-8", "replace") for w in set(windows(text)) if len(w) < 64]
+            found = Counter()
+            for word, times in Counter(windows(text)).items():
+                if len(word) < 64:
+                    for piece in pieces(word.decode("utf-8", "replace")):
+                        found[piece] += times
+            yield label, list(found), [min(times, MOST_REPEATS) for times in found.values()]
 
     totals = {row.label: row["count"] for row in training.groupBy("label").count().collect()}
     toxic_docs, ordinary_docs = totals.get(1, 0), totals.get(0, 0)
     if not toxic_docs or not ordinary_docs:
         raise ValueError("labels of both kinds are needed")
-    words = map_rows(training, ["label", "text"], "label int, words array<string>", rows)
-    counts = words.select("label", F.explode("words").alias("word")).groupBy("word").agg(
-        F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("ordinary")
+    found = map_rows(training, ["label", "text"], "label int, pieces array<string>, times array<long>", rows)
+    counts = found.select("label", F.inline(F.arrays_zip("pieces", "times"))).groupBy(F.col("pieces").alias("piece")).agg(
+        F.sum(F.col("label") * F.col("times")).alias("toxic"),
+        F.sum((1 - F.col("label")) * F.col("times")).alias("ordinary"),
+        F.sum(F.col("times") * F.col("times")).alias("squares"),
+        F.sum(1 - F.col("label")).alias("ordinary_documents"),
     )
     counts = store_and_reload(counts.where("toxic + ordinary > 2"), training.sparkSession, "toxicity-words")
-    share = (F.col("toxic") + F.col("ordinary")) / (toxic_docs + ordinary_docs)
+    documents = toxic_docs + ordinary_docs
+    mean = (F.col("toxic") + F.col("ordinary")) / documents
     excess = F.col("toxic") / toxic_docs - F.col("ordinary") / ordinary_docs
-    spread = F.sqrt(share * (1 - share) * (1 / toxic_docs + 1 / ordinary_docs) + 1e-12)
+    spread = F.sqrt((F.col("squares") / documents - mean * mean) * (1 / toxic_docs + 1 / ordinary_docs) + 1e-12)
     telling = (
         counts.where((excess / spread > 6) & (F.col("toxic") / toxic_docs > 8 * F.col("ordinary") / ordinary_docs))
-        .orderBy((excess / spread).desc(), "word")
+        .orderBy((excess / spread).desc(), "piece")
         .limit(DICTIONARY_BYTES // 8)
         .collect()
     )
-    common = counts.orderBy(F.desc("ordinary"), "word").limit(DICTIONARY_BYTES // 8).collect()
+    common = (
+        counts.where(F.col("piece").endswith(" ")).orderBy(F.desc("ordinary_documents"), "piece").limit(DICTIONARY_BYTES // 8).collect()
+    )
     # The most telling words stand last, where a match is cheapest.
-    return tuple(_content([row.word for row in found]) for found in (common, telling))
+    return tuple(_content([row.piece for row in found]) for found in (common, telling))
+
+
+def pieces(word: str) -> list[str]:
+    """A word, closed by a space, and its stems."""
+    return [word + " ", *(word[:n] for n in STEM_LETTERS if n < len(word))]
 
 
-def _content(words: list[str]) -> bytes:
-    return b"".join(b" " + w.encode() + b" " for w in reversed(words))[-DICTIONARY_BYTES:]
+def _content(found: list[str]) -> bytes:
+    return b"".join(b" " + piece.encode() for piece in [*reversed(found), ""])[-DICTIONARY_BYTES:]
 
 
 def calibrate(counted: list[tuple[list[int], int]]) -> Calibration:

@@ -185,6 +185,13 @@ def test_held_out_accuracy(spark, sf01, module, column, accuracy):
     assert all(zlib.crc32(str(r.doc_id).encode()) % folds == left_out for r in rows)
 
 
+def test_toxic_documents_are_found_in_every_language(spark, sf01):
+    docs, labels = (spark.read.parquet(f"{sf01}/{name}.parquet") for name in ("documents", "labels"))
+    toxic = toxicity.classify(docs, labels).where("held_out").join(labels.where("toxic = 1"), "doc_id").join(docs.select("doc_id", "lang"), "doc_id")
+    recall = {r.lang: r.recall for r in toxic.groupBy("lang").agg({"predicted": "avg"}).toDF("lang", "recall").collect()}
+    assert set(recall) == {"en", "de", "fr", "es"} and min(recall.values()) > 0.75
+
+
 def test_classifiers_score_odd_rows(spark, sf01, odd_docs):
     labels = spark.read.parquet(f"{sf01}/labels.parquet")
     docs = spark.read.parquet(f"{sf01}/documents.parquet").where("doc_id > 6").unionByName(odd_docs)
