@@ -2,8 +2,9 @@
 
 Every element of a page gets a density: its characters per tag, lowered by the
 share of links in it. The element whose children have the largest sum of
-densities is the core of the article. The lowest density between it and the
-body is the threshold for what else, beside that path, belongs to the text.
+densities is the core of the article. Where no tag marks the whole article, it
+reaches up to the last element around the core that has more prose or a title
+beside it; only lists of links are left out there.
 """
 
 from __future__ import annotations
@@ -39,13 +40,15 @@ BOILERPLATE = frozenset(
     " widget complementary contentinfo search".split()
 )
 WHOLE = frozenset(("article", "main"))
+LEAST_PROSE = 80  # characters outside links
+LEAST_LINKS = 3
 
 
 class Page:
     """A page as arrays over its elements, in page order, and the runs of text between tags."""
 
     def __init__(self, html: str) -> None:
-        self.tags, self.parents, self.skipped = ["html"], [-1], [False]
+        self.tags, self.parents, self.skipped, self.labelled = ["html"], [-1], [False], [False]
         self.texts: list[tuple[int, str | None]] = []  # element and text; no text: a block begins or ends
         stack, at = [0], 0
         while match := TOKEN.search(html, at):
@@ -69,6 +72,7 @@ class Page:
                     stack.pop()
         if at < len(html):
             self.texts.append((stack[-1], html[at:]))
+        self._skip_labelled()
 
     def _begin(self, stack: list[int], tag: str, attributes: str) -> None:
         if tag in BLOCKS:
@@ -79,12 +83,8 @@ class Page:
         labels = {w for m in LABELS.finditer(attributes) for w in LABEL_WORD.findall((m[1] or m[2] or m[3] or "").lower())}
         outside = not any(self.tags[i] in WHOLE for i in stack)
         structural = tag in WHOLE or tag in ("html", "body")
-        self.skipped.append(
-            self.skipped[parent]
-            or tag in NEVER_TEXT
-            or (not structural and bool(labels & BOILERPLATE))
-            or (outside and (tag == "header" or (not structural and "header" in labels)))
-        )
+        self.skipped.append(self.skipped[parent] or tag in NEVER_TEXT or (outside and tag == "header"))
+        self.labelled.append(not structural and bool(labels & BOILERPLATE or (outside and "header" in labels)))
         self.tags.append(tag)
         self.parents.append(parent)
         stack.append(len(self.tags) - 1)
@@ -98,9 +98,31 @@ class Page:
             if self.tags[stack[depth]] in within:
                 return
 
-    def densities(self) -> list[float]:
+    def _skip_labelled(self) -> None:
+        """Skip what is labelled as boilerplate, but nothing that holds most of the text.
+
+        Only the text in articles counts if there is any, else that in the
+        main element, else all.
+        """
         size = len(self.tags)
-        chars, tags, link_chars, link_tags = [0] * size, [1] * size, [0] * size, [0] * size
+        rank, chars = [0] * size, [0] * size
+        for node in range(1, size):
+            rank[node] = max(rank[self.parents[node]], {"main": 1, "article": 2}.get(self.tags[node], 0))
+        found = [(node, len(text.strip())) for node, text in self.texts if text and text.strip() and not self.skipped[node]]
+        highest = max((rank[node] for node, _ in found), default=0)
+        for node, length in found:
+            if rank[node] == highest:
+                chars[node] += length
+        for node in range(size - 1, 0, -1):
+            chars[self.parents[node]] += chars[node]
+        for node in range(1, size):
+            boilerplate = self.labelled[node] and 2 * chars[node] <= chars[0]
+            self.skipped[node] = self.skipped[node] or self.skipped[self.parents[node]] or boilerplate
+
+    def densities(self) -> tuple[list[float], list[int], list[bool]]:
+        """Of each element its density, its characters outside links, and whether it is a list of links."""
+        size = len(self.tags)
+        chars, tags, link_chars, link_tags, links = [0] * size, [1] * size, [0] * size, [0] * size, [0] * size
         for node, text in self.texts:
             if text and not self.skipped[node]:
                 chars[node] += len(text.strip())
@@ -108,12 +130,13 @@ class Page:
             if self.skipped[node]:
                 continue
             if self.tags[node] == "a":
-                link_chars[node], link_tags[node] = chars[node], tags[node]
+                link_chars[node], link_tags[node], links[node] = chars[node], tags[node], 1
             parent = self.parents[node]
             chars[parent] += chars[node]
             tags[parent] += tags[node]
             link_chars[parent] += link_chars[node]
             link_tags[parent] += link_tags[node]
+            links[parent] += links[node]
         share = link_chars[0] / max(1, chars[0])
         found = [0.0] * size
         for i in range(size):
@@ -121,11 +144,12 @@ class Page:
                 c, linked, other = chars[i], max(1, link_chars[i]), max(1, chars[i] - link_chars[i])
                 base = log(c / other * link_chars[i] + share * c + e)
                 found[i] = c / tags[i] * max(0.0, log(c / linked * tags[i] / max(1, link_tags[i]) + 1)) / base
-        return found
+        prose = [c - linked for c, linked in zip(chars, link_chars)]
+        return found, prose, [n >= LEAST_LINKS and p < linked for n, p, linked in zip(links, prose, link_chars)]
 
     def main_elements(self) -> list[bool]:
         """Whether each element belongs to the main text."""
-        density, size = self.densities(), len(self.tags)
+        (density, prose, link_list), size = self.densities(), len(self.tags)
         sums = [0.0] * size
         for node in range(1, size):
             sums[self.parents[node]] += density[node]
@@ -134,15 +158,31 @@ class Page:
         while path[-1] > 0:
             path.append(self.parents[path[-1]])
         whole = [i for i in path if self.tags[i] in WHOLE]
+        top = whole[-1] if whole else self._around(path, prose, link_list)
+        above = set() if whole else set(path[1:])
         inside = [False] * size
-        inside[whole[-1] if whole else best] = True
-        threshold = min((density[i] for i in path if density[i]), default=0)
-        for node in range(1, size):
+        inside[top] = not self.skipped[top]
+        for node in range(top + 1, size):
             parent = self.parents[node]
-            beside = not whole and parent in path and density[node] >= threshold > 0 and node not in path
-            inside[node] = (inside[node] or inside[parent] or beside) and not self.skipped[node]
+            beside = parent in above and node not in path and link_list[node]
+            inside[node] = inside[parent] and not self.skipped[node] and not beside
         return inside
 
+    def _around(self, path: list[int], prose: list[int], link_list: list[bool]) -> int:
+        """The last element of a path to the root that has prose or a title outside the element before it."""
+        beside, titled = dict.fromkeys(path[1:], 0), set()
+        for i, node in enumerate(path[1:]):
+            beside[node] = prose[node] - prose[path[i]]
+        for node in range(1, len(self.tags)):
+            parent = self.parents[node]
+            if parent in beside and node not in path and link_list[node]:
+                beside[parent] -= prose[node]
+            if self.tags[node] == "h1" and not self.skipped[node]:
+                while parent not in path:
+                    parent = self.parents[parent]
+                titled.add(parent)
+        return next((node for node in reversed(path) if node in titled or beside.get(node, 0) >= LEAST_PROSE), path[0])
+
 
 def main_text(html: str | None) -> str:
     """The article of a page, one line per block; empty if there is none."""

@@ -174,6 +174,22 @@ def test_main_text_of_pages():
     assert html_text.main_text(None) == html_text.main_text("") == html_text.main_text("<p></div>") == ""
 
 
+def test_main_text_keeps_titles_and_lesser_sections():
+    long, short = ("<section>" + f"<p>{'word ' * n}</p>" * 5 + "</section>" for n in (80, 40))
+    menu = "<div>" + "<a href=x>Other page</a> " * 5 + "</div>"
+    lines = html_text.main_text(f"<body>{menu}<div><h1>Title</h1>{long}{short}</div></body>").split("\n")
+    assert lines[0] == "Title" and [len(line) for line in lines[1:]] == [399] * 5 + [199] * 5
+
+
+@pytest.mark.parametrize("tag", ["article", "div"])
+def test_labels_skip_no_wrapper_of_the_text(tag):
+    story = f"<{tag}><p>{'word ' * 80}</p></{tag}>"
+    page = f"<body><div class='content has-sidebar'>{story}<div class=sidebar><p>Aside</p></div></div></body>"
+    assert html_text.main_text(page) == ("word " * 80).strip()
+    comments = f"<div class=comments><p>{'reply ' * 200}</p></div>"
+    assert html_text.main_text(f"<body><article><p>{'word ' * 80}</p></article>{comments}</body>") == ("word " * 80).strip()
+
+
 @pytest.mark.parametrize("module, column, accuracy", [(toxicity, "toxic", 0.9), (quality, "quality", 0.95)])
 def test_held_out_accuracy(spark, sf01, module, column, accuracy):
     docs, labels = (spark.read.parquet(f"{sf01}/{name}.parquet") for name in ("documents", "labels"))
