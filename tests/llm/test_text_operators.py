@@ -112,6 +112,13 @@ def test_recurring_lines_stay_once(make_docs, odd_docs):
     assert sorted(map(str, kept.collect())) == sorted(map(str, odd_docs.collect()))
 
 
+def test_paragraphs_with_a_common_opening_stay(make_docs, words):
+    opening = "In this part of the report"
+    docs = make_docs([(i, f"{opening} {' '.join(words[i * 30 : i * 30 + 30])}") for i in range(12)])
+    kept = line_templates.drop_recurring_lines(docs)
+    assert kept.where("dropped_lines > 0").count() == 0 and {r.text for r in kept.collect()} == {r.text for r in docs.collect()}
+
+
 def test_leaks_survive_edits(spark, make_docs, odd_docs, words):
     item = words[:40]
     edited = [w if i % 9 else "changed" for i, w in enumerate(item)]
