@@ -1,10 +1,10 @@
 """Finding benchmark items in training documents, also when they were edited.
 
-Word trigrams of the items are looked up in every document. In each short
-stretch of an item the trigram that is rarest in the documents becomes a seed,
-so common phrases seed nothing and every intact stretch of a copy still holds a
-seed. A seed joins a passage of a document to an item, and Smith-Waterman
-alignment of their words scores how much of the item the passage holds.
+Word trigrams of the items are looked up in every document. Every trigram that
+a passage of a document shares with an item joins the two, whatever other
+passages hold. Pairs with too few words in common to reach the score are left
+out, and Smith-Waterman alignment of the words of the others scores how much of
+the item the passage holds.
 """
 
 from __future__ import annotations
@@ -12,14 +12,13 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridclimate.llm.common import map_rows, ngram_hashes, table, word_hashes
 from gridclimate.session import store_and_reload, work_dir
 
 SEED_WORDS = 3
-STRETCH = 3
 FILTER_BITS = 24
 MATCH, MISMATCH, GAP = 2, -1, -1
 
@@ -72,14 +71,6 @@ def passages(docs: DataFrame, bitmap: np.ndarray, margin: int) -> DataFrame:
     return found.withColumn("passage_id", F.monotonically_increasing_id())
 
 
-def seeds(grams: DataFrame, counts: DataFrame) -> DataFrame:
-    """(gram, item_id): of each stretch of an item, the gram that the fewest passages hold."""
-    present = grams.join(counts, "gram")
-    stretch = Window.partitionBy("item_id").orderBy("at").rowsBetween(0, STRETCH - 1)
-    rarest = present.select("item_id", F.min(F.struct("n", "gram")).over(stretch).alias("rarest"))
-    return rarest.select(F.col("rarest.gram").alias("gram"), "item_id").distinct()
-
-
 def align(item: np.ndarray, passage: np.ndarray) -> tuple[float, int, int]:
     """Best local alignment of an item in a passage: its share of a perfect score, first word and end word."""
     columns = np.arange(len(passage) + 1)
@@ -108,8 +99,8 @@ def align(item: np.ndarray, passage: np.ndarray) -> tuple[float, int, int]:
 def find_leaks(docs: DataFrame, items: DataFrame, min_score: float = 0.5) -> DataFrame:
     """(doc_id, item_id, score, first_word, end_word, passage): the best copy of an item in a document.
 
-    ``score`` is 1 for a whole copy; every pair that reaches ``min_score`` is
-    returned once. Items of fewer than three words, and null or empty texts,
+    ``score`` is 1 for a whole copy; every pair that reaches ``min_score`` and
+    shares three words in a row is returned once. Items of fewer than three words, and null or empty texts,
     match nothing. Repeated rows of a document count as one.
     """
     spark = docs.sparkSession
@@ -118,8 +109,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, min_score: float = 0.5) -> Dat
     longest = (grams.agg(F.max("at")).first()[0] or 0) + SEED_WORDS
     near = store_and_reload(passages(docs, gram_filter(grams), longest), spark, "benchmark-passages")
     held = near.select("passage_id", F.explode("grams").alias("gram"))
-    counts = held.groupBy("gram").agg(F.count("*").alias("n"))
-    pairs = held.join(seeds(grams, counts), "gram").select("passage_id", "item_id").distinct()
+    pairs = held.join(grams.select("gram", "item_id").distinct(), "gram").select("passage_id", "item_id").distinct()
     candidates = (
         pairs.join(near.select("passage_id", "doc_id", "first_word", "words"), "passage_id")
         .join(items.select("item_id", F.col("text").alias("item")), "item_id")
@@ -128,7 +118,11 @@ def find_leaks(docs: DataFrame, items: DataFrame, min_score: float = 0.5) -> Dat
     def rows(ids: list, firsts: list, words: list, item_ids: list, texts: list) -> Iterator[tuple]:
         for doc_id, first, passage, item_id, item in zip(ids, firsts, words, item_ids, texts):
             hashes, start, end, raw = word_hashes(passage)
-            score, a, b = align(word_hashes(item)[0], hashes)
+            wanted = word_hashes(item)[0]
+            # The score is at most the share of the item's words that the passage holds.
+            if np.isin(wanted, hashes).sum() < min_score * len(wanted):
+                continue
+            score, a, b = align(wanted, hashes)
             if score >= min_score:
                 yield doc_id, item_id, score, first + a, first + b, raw[start[a] : end[b - 1]].decode("utf-8", "replace")
 

@@ -131,6 +131,15 @@ def test_leaks_survive_edits(spark, make_docs, odd_docs, words):
     assert (found[10].first_word, found[10].end_word) == (40, 80) and found[10].passage == " ".join(item)
 
 
+def test_edited_copies_are_found_beside_intact_ones(spark, make_docs, words):
+    item = words[:40]
+    edited = ["changed" if i % 5 == 4 else w for i, w in enumerate(item)]
+    docs = make_docs([(1, " ".join(words[50:90] + item)), (2, " ".join(words[200:260] + edited))])
+    items = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    found = {r.doc_id: r.score for r in decontaminate.find_leaks(docs, items).collect()}
+    assert found == {1: 1, 2: pytest.approx(0.7, abs=0.02)}
+
+
 def test_repeated_passage_is_found_despite_shifts(make_docs, odd_docs, words):
     passage = " ".join(words[:60])
     docs = make_docs(
