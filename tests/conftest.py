@@ -5,22 +5,10 @@ from __future__ import annotations
 import os
 from pathlib import Path
 
-import duckdb
 import pytest
 
 from gridclimate.session import build_session
 
-TABLES = [
-    "grid_weather",
-    "grid_snow",
-    "population_grid",
-    "municipalities",
-    "land_areas",
-    "projection_areas",
-    "projection_responses",
-    "anomaly_files",
-]
-
 
 def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
@@ -51,32 +39,3 @@ def sf01() -> str:
 @pytest.fixture(scope="session")
 def odd() -> str:
     return str(data_root() / "odd")
-
-
-def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{data_dir}/{t}.parquet'")
-    return con
-
-
-def rows_of(df) -> list[tuple]:
-    return [tuple(r) for r in df.collect()]
-
-
-def approx_equal_rows(a: list[tuple], b: list[tuple], tol: float = 1e-9) -> bool:
-    """Order-insensitive comparison with a float tolerance."""
-    if len(a) != len(b):
-        return False
-
-    def key(r):
-        return tuple((0, round(v, 6)) if isinstance(v, float) else (1, str(v)) for v in r)
-
-    for x, y in zip(sorted(a, key=key), sorted(b, key=key)):
-        for u, v in zip(x, y):
-            if isinstance(u, float) and isinstance(v, float):
-                if not (u == v or abs(u - v) <= tol * max(1.0, abs(u), abs(v))):
-                    return False
-            elif u != v:
-                return False
-    return True

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from conftest import approx_equal_rows, duck, rows_of
+from helpers import approx_equal_rows, duck, rows_of
 from pyspark.sql import functions as F
 
 from gridclimate.plans import audit, cells, layers

@@ -5,7 +5,7 @@ from __future__ import annotations
 import statistics
 
 import pytest
-from conftest import approx_equal_rows, duck, rows_of
+from helpers import approx_equal_rows, duck, rows_of
 
 from gridclimate.plans import analysis, audit, cells, external, grids, maps, outlook, regions
 

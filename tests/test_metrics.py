@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from conftest import approx_equal_rows, duck, rows_of
+from helpers import approx_equal_rows, duck, rows_of
 
 from gridclimate.operators import metrics
 from gridclimate.plans import grids

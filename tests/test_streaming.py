@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import approx_equal_rows, rows_of
+from helpers import approx_equal_rows, rows_of
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
