@@ -210,11 +210,11 @@ def _joined(spans: Column) -> Column:
 def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Counts of each fixed kind per document, a digest of their spans, and all spans."""
     found = personal_data(table(spark, folder, "documents"))
-    counts = [
-        F.size(F.filter("spans", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
-        for kind in FIXED_KINDS
-    ]
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
     fixed = F.filter("spans", lambda s: s["kind"].isin(*FIXED_KINDS))
     return found.select(
-        "doc_id", *counts, F.sha2(_joined(fixed), 256).alias("base_sha256"), _joined(F.col("spans")).alias("spans")
+        "doc_id", *map(count, FIXED_KINDS), F.sha2(_joined(fixed), 256).alias("base_sha256"), _joined(F.col("spans")).alias("spans")
     )

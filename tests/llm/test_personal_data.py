@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 import re
 
@@ -71,3 +72,12 @@ def test_odd_rows(spark, odd_docs):
 def test_masked_text(make_docs):
     masked = {r.doc_id: r.text for r in personal_data.mask(make_docs([(1, "to a@b.example, from 1.2.3.4!"), (2, None), (3, "")])).collect()}
     assert masked == {1: "to <email>, from <ip>!", 2: None, 3: ""}
+
+
+def test_counts_and_digest(make_docs, tmp_path):
+    text = "1.2.3.4 and a@b.example, or ftp://me@host/ +1 (555) 010-4477"
+    make_docs([(1, text), (2, None)]).write.parquet(str(tmp_path / "documents.parquet"))
+    one, two = personal_data.document_personal_data(make_docs([]).sparkSession, str(tmp_path)).orderBy("doc_id").collect()
+    fixed = "email:12:23,ip:0:7,phone:43:60"
+    assert tuple(one) == (1, 1, 1, 0, 1, hashlib.sha256(fixed.encode()).hexdigest(), fixed + ",address:28:42")
+    assert tuple(two) == (2, 0, 0, 0, 0, hashlib.sha256(b"").hexdigest(), "")
