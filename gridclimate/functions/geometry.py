@@ -71,3 +71,11 @@ def set_srid(geom: Column, srid: int) -> Column:
     return F.when(geom.isNotNull(), F.struct(F.lit(srid).cast("int").alias("srid"), geom["parts"].alias("parts"))).cast(
         GEOM
     )
+
+
+def expect_srid(geom: Column | str, srid: int, what: str) -> Column:
+    """The geometry itself; a row in another coordinate system, or in none, stops the job that reads it."""
+    g = F.col(geom) if isinstance(geom, str) else geom
+    found = F.coalesce(g["srid"].cast("string"), F.lit("unknown"))
+    stop = F.raise_error(F.concat(F.lit(f"{what}: coordinate system {srid} expected, found "), found))
+    return F.when(g.isNull() | g["srid"].eqNullSafe(F.lit(srid)), g).otherwise(stop.cast(GEOM))

@@ -9,64 +9,71 @@ ties broken by cell id. Population cells (srid 32633) and boundaries (srid
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gridclimate.functions.geometry import round_geometry
+from gridclimate.functions.geometry import expect_srid, round_geometry
 from gridclimate.functions.text import pad_code, preferred_name
 from gridclimate.operators.spatial import points_in_polygons, polygons_intersect
 from gridclimate.session import fresh_path, reuse_stage, store_and_reload
 from gridclimate.sinks.files import geometry_json, write_geojson_features
 from gridclimate.sources.tables import read_table
 
-LAYER_SRID = 25833
+LAYER_SRID = BOUNDARY_SRID = 25833
+CELL_SRID = 32633
 
 
-def municipalities_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
+def name_regions(municipalities: DataFrame) -> DataFrame:
     """Municipality rows with exact repeats removed; region_code and region_name added."""
-    m = read_table(spark, data_dir, "municipalities").dropDuplicates()
-    return m.select(
+    return municipalities.dropDuplicates().select(
         "kommunenummer",
         pad_code("kommunenummer").alias("region_code"),
         preferred_name("navn", "sprak").alias("region_name"),
         "navn",
         "sprak",
-        "omrade",
+        expect_srid("omrade", BOUNDARY_SRID, "municipalities").alias("omrade"),
     )
 
 
 def municipality_areas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct municipalities that have a boundary."""
-    return municipalities_distinct(spark, data_dir).where(F.col("omrade").isNotNull())
+    return name_regions(read_table(spark, data_dir, "municipalities")).where(F.col("omrade").isNotNull())
 
 
-def populated_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+def countable_cells(population_grid: DataFrame) -> DataFrame:
     """Cells with a population count (suppressed cells dropped), renamed."""
-    p = read_table(spark, data_dir, "population_grid").where(F.col("pop_tot").isNotNull())
-    return p.select(
+    return population_grid.where(F.col("pop_tot").isNotNull()).select(
         F.col("ssbid_1000m").alias("cell_id"),
         F.col("pop_tot").alias("population"),
         F.col("pop_ave2").alias("average_age"),
         F.col("pop_mal").alias("population_male"),
         F.col("pop_fem").alias("population_female"),
-        F.col("msgeometry").alias("geom"),
+        expect_srid("msgeometry", CELL_SRID, "population cells").alias("geom"),
     )
 
 
+def populated_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    return countable_cells(read_table(spark, data_dir, "population_grid"))
+
+
+def pair_cells(cells: DataFrame, munis: DataFrame) -> DataFrame:
+    """(cell_id, kommunenummer, region_code, region_name, region_count) for every touching pair."""
+    pairs = polygons_intersect(cells, ["cell_id"], "geom", munis, ["kommunenummer"], "omrade")
+    with_attrs = pairs.join(munis.select("kommunenummer", "region_code", "region_name"), "kommunenummer")
+    return with_attrs.withColumn("region_count", F.count("*").over(Window.partitionBy("cell_id")).cast("int"))
+
+
 def cell_region_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """(cell_id, kommunenummer, region_code, region_name, region_count) for every touching pair.
+    """Every populated cell with every municipality it touches.
 
     Stored once per session and input state; ranking, overlaps, shared cells
     and region populations all read it.
     """
 
     def build() -> DataFrame:
-        cells = populated_cells(spark, data_dir)
-        munis = municipality_areas(spark, data_dir)
-        pairs = polygons_intersect(cells, ["cell_id"], "geom", munis, ["kommunenummer"], "omrade")
-        attrs = munis.select("kommunenummer", "region_code", "region_name")
-        with_attrs = pairs.join(attrs, "kommunenummer")
-        return with_attrs.withColumn("region_count", F.count("*").over(Window.partitionBy("cell_id")).cast("int"))
+        return pair_cells(populated_cells(spark, data_dir), municipality_areas(spark, data_dir))
 
     return reuse_stage(spark, "cell_region_pairs", data_dir, ["population_grid", "municipalities"], build)
 
@@ -76,14 +83,9 @@ def cell_region_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return cell_region_pairs(spark, data_dir).select("cell_id", "region_code", "region_count")
 
 
-def ranked_cells_frame(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exclusive cells ranked per municipality; keeps the cell geometry for later joins."""
-    cells = populated_cells(spark, data_dir)
-    exclusive = (
-        cell_region_pairs(spark, data_dir)
-        .where(F.col("region_count") == 1)
-        .select("cell_id", "region_code", "region_name")
-    )
+def rank_cells(cells: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Cells that touch one municipality only, ranked in it; keeps the cell geometry for later joins."""
+    exclusive = pairs.where(F.col("region_count") == 1).select("cell_id", "region_code", "region_name")
     joined = exclusive.join(cells, "cell_id")
     # A region may hold a large share of all cells, so only cells of equal population are
     # numbered together, from the number of more populated cells in the region on.
@@ -118,9 +120,11 @@ RANKED_COLUMNS = [
 
 def ranked_cells_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ranked cells with geometry, stored once per input state as a stage table."""
-    return reuse_stage(
-        spark, "ranked_cells", data_dir, ["population_grid", "municipalities"], lambda: ranked_cells_frame(spark, data_dir)
-    )
+
+    def build() -> DataFrame:
+        return rank_cells(populated_cells(spark, data_dir), cell_region_pairs(spark, data_dir))
+
+    return reuse_stage(spark, "ranked_cells", data_dir, ["population_grid", "municipalities"], build)
 
 
 def ranked_cells(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -175,7 +179,7 @@ def region_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def region_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """Municipalities with ranked cells: cell count, ranked population, top cell population."""
-    r = ranked_cells(spark, data_dir)
+    r = ranked_cells_stage(spark, data_dir)
     return r.groupBy("region_code").agg(
         F.first("region_name").alias("region_name"),
         F.count("*").cast("long").alias("cell_count"),
@@ -186,29 +190,32 @@ def region_list(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_k_cells(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The k most populated exclusive cells of each municipality."""
-    r = ranked_cells(spark, data_dir).where(F.col("rank") <= k)
+    r = ranked_cells_stage(spark, data_dir).where(F.col("rank") <= k)
     return r.select("cell_id", "region_code", "region_name", "population", "rank")
 
 
-def grid_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct (x, y) over the rows of both grids, re-issued files included.
+BOTH_GRIDS = ("grid_weather", "grid_snow")
+
+
+def grid_points(spark: SparkSession, data_dir: str, grids: tuple[str, ...] = BOTH_GRIDS) -> DataFrame:
+    """Distinct (x, y) over the rows of the chosen grids, re-issued files included.
 
     Stored once: the spatial joins read the points twice (their y values
     and the points themselves), and the scan behind them is the largest.
     """
+
     def build() -> DataFrame:
-        w = read_table(spark, data_dir, "grid_weather").select(F.col("X").alias("x"), F.col("Y").alias("y"))
-        s = read_table(spark, data_dir, "grid_snow").select("x", "y")
-        return w.unionByName(s).distinct()
+        # The weather grid names its axes X and Y; column names match in either case.
+        points = [read_table(spark, data_dir, grid).select(F.col("x").alias("x"), F.col("y").alias("y")) for grid in grids]
+        return reduce(DataFrame.unionByName, points).distinct()
 
-    return reuse_stage(spark, "grid_points", data_dir, ["grid_weather", "grid_snow"], build)
+    return reuse_stage(spark, "grid_points", data_dir, list(grids), build)
 
 
-def cell_point_pairs(spark: SparkSession, data_dir: str, ranked: DataFrame | None = None) -> DataFrame:
+def cell_point_pairs(spark: SparkSession, data_dir: str, grids: tuple[str, ...] = BOTH_GRIDS) -> DataFrame:
     """(cell_id, region_code, region_name, rank, population, x, y) for points in or on ranked cells."""
-    ranked = ranked if ranked is not None else ranked_cells_stage(spark, data_dir)
-    pts = grid_points(spark, data_dir)
-    hits = points_in_polygons(pts, ranked.select("cell_id", "geom"), ["cell_id"], "geom")
+    ranked = ranked_cells_stage(spark, data_dir)
+    hits = points_in_polygons(grid_points(spark, data_dir, grids), ranked.select("cell_id", "geom"), ["cell_id"], "geom")
     attrs = ranked.select("cell_id", "region_code", "region_name", "rank", "population")
     return hits.join(attrs, "cell_id").select("cell_id", "region_code", "region_name", "rank", "population", "x", "y")
 
@@ -216,7 +223,7 @@ def cell_point_pairs(spark: SparkSession, data_dir: str, ranked: DataFrame | Non
 def cell_point_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Grid points in or on each ranked cell; a cell without points gives one NULL row."""
     ranked = ranked_cells_stage(spark, data_dir)
-    pairs = cell_point_pairs(spark, data_dir, ranked).select("cell_id", "x", "y")
+    pairs = cell_point_pairs(spark, data_dir).select("cell_id", "x", "y")
     cells = ranked.select("cell_id", "region_code", "rank")
     return cells.join(pairs, "cell_id", "left").select("cell_id", "region_code", "rank", "x", "y")
 

@@ -20,7 +20,7 @@ from gridclimate.operators.joins import join_dimension
 from gridclimate.plans import cells, grids
 from gridclimate.session import fresh_path, reuse_stage, stage_ready, store_and_reload
 from gridclimate.sinks.files import write_keyed_csv, write_single_csv
-from gridclimate.sources.grids import calendar_day_filter, dedupe_steps, snow_rows, weather_rows
+from gridclimate.sources.grids import any_of, calendar_day_filter, dedupe_steps, snow_rows, weather_rows
 
 BASELINE = (1960, 1969)
 LATEST = (2013, 2022)
@@ -28,17 +28,22 @@ NORMAL_BASELINE = (1961, 1990)
 NORMAL_LATEST = (1991, 2020)
 
 
-def region_point_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored (cell_id, region_code, region_name, rank, population, x, y) of named regions."""
+def region_point_lookup(spark: SparkSession, data_dir: str, grids: tuple[str, ...] = cells.BOTH_GRIDS) -> DataFrame:
+    """Stored (cell_id, region_code, region_name, rank, population, x, y): the grid points of each municipality's ranked cells."""
     return reuse_stage(
         spark,
         "region_point_lookup",
         data_dir,
-        ["grid_weather", "grid_snow", "population_grid", "municipalities"],
-        lambda: cells.cell_point_pairs(spark, data_dir).where(F.col("region_name").isNotNull()),
+        [*grids, "population_grid", "municipalities"],
+        lambda: cells.cell_point_pairs(spark, data_dir, grids),
     )
 
 
+def named_region_points(spark: SparkSession, data_dir: str, grids: tuple[str, ...] = cells.BOTH_GRIDS) -> DataFrame:
+    """The lookup without municipalities that have no name, which get no series."""
+    return region_point_lookup(spark, data_dir, grids).where(F.col("region_name").isNotNull())
+
+
 def metrics_at_points(
     spark: SparkSession,
     data_dir: str,
@@ -53,8 +58,6 @@ def metrics_at_points(
     pts = points.select("x", "y").distinct()
     pts = store_and_reload(pts, spark, "metric_points")
     if stage_ready(spark, "yearly_metrics", data_dir, grids.GRID_INPUTS):
-        from gridclimate.sources.grids import any_of
-
         stored = grids.yearly_metrics(spark, data_dir)
         if years:
             stored = stored.where(any_of([F.col("year").between(lo, hi) for lo, hi in years]))
@@ -74,7 +77,7 @@ def pick_by_rank(values: DataFrame, lookup: DataFrame, group: list[str]) -> Data
 
 
 def region_timeseries_frame(spark: SparkSession, data_dir: str, years: list[tuple[int, int]] | None = None) -> DataFrame:
-    lookup = region_point_lookup(spark, data_dir)
+    lookup = named_region_points(spark, data_dir)
     values = metrics_at_points(spark, data_dir, lookup, years)
     out = pick_by_rank(values, lookup, ["region_code", "region_name", "type", "year"])
     return out.select("region_code", "region_name", "type", "year", "value")
@@ -87,8 +90,6 @@ def region_series(spark: SparkSession, data_dir: str, years: list[tuple[int, int
     """The regional series for some year ranges: read from the stored full series when
     this session already has it, else computed for those years only."""
     if stage_ready(spark, "region_timeseries", data_dir, SERIES_INPUTS):
-        from gridclimate.sources.grids import any_of
-
         s = region_timeseries_stage(spark, data_dir)
         return s.where(any_of([F.col("year").between(lo, hi) for lo, hi in years]))
     return region_timeseries_frame(spark, data_dir, years)
@@ -248,7 +249,7 @@ def day_snapshot_frame(
     grid points is replicated to the scan when it is small. ``years`` limits
     the scan to inclusive year ranges.
     """
-    lookup = region_point_lookup(spark, data_dir)
+    lookup = named_region_points(spark, data_dir, ("grid_snow",))
     tagged = snow_rows(spark, data_dir, years).where(calendar_day_filter("time", month, day))
     tagged = join_dimension(tagged, lookup.select("x", "y").distinct(), ["x", "y"], "left_semi")
     daily = dedupe_steps(tagged.repartition("x", "y"), ["snow_depth"])
@@ -269,7 +270,7 @@ def snapshot_lookup(spark: SparkSession, data_dir: str, name: str | None = None,
     """
     snap = day_snapshot_frame(spark, data_dir, years=[(year, year)])
     if name is None:
-        first = region_point_lookup(spark, data_dir).agg(F.min_by("region_name", "region_code").alias("region_name"))
+        first = named_region_points(spark, data_dir, ("grid_snow",)).agg(F.min_by("region_name", "region_code").alias("region_name"))
         return snap.join(first, "region_name", "left_semi").select(snap.columns)
     return snap.where(F.col("region_name") == name)
 

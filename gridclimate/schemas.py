@@ -86,7 +86,8 @@ PROJECTION_RESPONSES = T.StructType(
     ]
 )
 
-ANOMALY_FILES = T.StructType(
+# Files landed with their whole content.
+FILES = T.StructType(
     [
         T.StructField("path", T.StringType()),
         T.StructField("modification_time", T.TimestampNTZType()),
@@ -103,7 +104,9 @@ TABLES: dict[str, T.StructType] = {
     "land_areas": LAND_AREAS,
     "projection_areas": PROJECTION_AREAS,
     "projection_responses": PROJECTION_RESPONSES,
-    "anomaly_files": ANOMALY_FILES,
+    "anomaly_files": FILES,
+    "grid_files": FILES,
+    "feature_files": FILES,
 }
 
 YEARLY_METRICS = T.StructType(

@@ -72,12 +72,16 @@ def tag_rows(raw: DataFrame, x: str, y: str, values: list[str], include_fixed: b
     """Select, rename and mark rows: x/y lower case, NaN as NULL, a copy preference.
 
     ``pref`` is 0 for the copy from the file named for the row's year and 1
-    for any other copy.
+    for any other copy. A file whose name carries no year stops the job,
+    unless re-issued files, which carry none before their ending, are wanted.
     """
     df = raw
+    year = year_from_name("file_name")
     if not include_fixed:
         df = df.where(~F.col("file_name").contains("_fixed"))
-    own = year_from_name("file_name") == F.year("time")
+        unnamed = F.raise_error(F.concat(F.lit("no year before .nc in the file name "), F.coalesce("file_name", F.lit("NULL"))))
+        year = F.coalesce(year, unnamed.cast("int"))
+    own = year == F.year("time")
     return df.select(
         F.col("time"),
         F.col(x).alias("x"),

@@ -151,7 +151,7 @@ def maintain_day_snapshot(spark: SparkSession, data_dir: str, base: str, month:
     ``base`` keeps the tables and the stream's progress. Calling again with
     the same folder goes on where the last call stopped.
     """
-    lookup = regions.region_point_lookup(spark, data_dir)
+    lookup = regions.named_region_points(spark, data_dir, ("grid_snow",))
     days_path, snap_path = f"{base}/days", f"{base}/snapshot"
     stream = grid_stream(spark, data_dir, "grid_snow*.parquet", GRID_SNOW)
 
