@@ -1,26 +1,30 @@
 """Toxic text by compression distance.
 
-Two zstandard dictionaries are made from labelled text: one holds what
-ordinary documents say most, the other the words and word stems that toxic
-documents repeat far more often than ordinary ones. Stems matter where
-toxicity shows as many rare forms of one word. Each window of a text is compressed with both. A window
-that gets shorter with the toxic dictionary by some bytes counts as a hit, and
-the hits of a document are calibrated to a probability. The number of bytes is
-the one that explains the training labels best.
+Two zstandard dictionaries are trained, one on windows of ordinary text and one
+on what sets toxic text apart. Each word of a text is a window and is
+compressed with both. A word that gets shorter with the toxic dictionary by
+some bytes counts as a hit. Hits are counted at several thresholds, and how much
+each counts towards a document's probability is calibrated on the training labels.
+
+Toxicity often shows as many rare forms of one word. The toxic dictionary is
+therefore trained on the parts that such forms share: of every family of words
+and stems that toxic documents hold far more often, the one that tells most.
+Of documents that are near copies of each other only one counts for that, as
+their chance words would look telling too.
 """
 
 from __future__ import annotations
 
-from collections import Counter
+import math
+import random
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridclimate.llm.common import PLAIN_BYTES, fit_logistic, map_rows, one_label, remainder, sigmoid, table
+from gridclimate.llm.common import PLAIN_BYTES, fit_logistic, map_rows, mix, ngram_hashes, one_label, remainder, sigmoid, table, word_hashes
 from gridclimate.session import store_and_reload, work_dir
 
 FOLDS, HELD_OUT = 5, 0
@@ -29,12 +33,17 @@ BYTES_SAVED = range(2, 8)
 # zstandard never starts a match in the last bytes of its input or dictionary, so both end with this filler.
 FILLER = b"0123456789abcdefghij"
 PARAMETERS = dict(
-    min_match=4, strategy=3, write_content_size=0, write_checksum=0, write_dict_id=0, format=zstandard.FORMAT_ZSTD1_MAGICLESS
+    min_match=5, strategy=3, hash_log=14, chain_log=14, search_log=8, window_log=15,
+    write_content_size=0, write_checksum=0, write_dict_id=0, format=zstandard.FORMAT_ZSTD1_MAGICLESS,
 )
+# Stands before every word, so that a match from the beginning of a word is longer than one within it.
+START = b"\n\n"
 REMEMBERED = 300_000
-STEM_LETTERS = range(4, 9)
-# More occurrences in one document tell no more.
-MOST_REPEATS = 8
+STEM_LETTERS = range(3, 9)
+ORDINARY_WORDS, ORDINARY_WINDOWS = 300, 4_000
+ORDINARY_SEGMENT, TOXIC_SEGMENTS = 64, (32, 48, 64, 96, 128)
+# The recent offsets that stand before the content of every trained dictionary.
+CONTENT_MARK = np.array([1, 4, 8], "<u4").tobytes()
 
 
 class Distance(dict):
@@ -42,7 +51,7 @@ class Distance(dict):
 
     def __init__(self, ordinary: bytes, toxic: bytes) -> None:
         super().__init__()
-        settings = zstandard.ZstdCompressionParameters.from_level(1, **PARAMETERS)
+        settings = zstandard.ZstdCompressionParameters.from_level(5, **PARAMETERS)
         self._by = [
             zstandard.ZstdCompressor(
                 dict_data=zstandard.ZstdCompressionDict(d + FILLER, dict_type=zstandard.DICT_TYPE_RAWCONTENT),
@@ -52,7 +61,7 @@ class Distance(dict):
         ]
 
     def __missing__(self, window: bytes) -> int:
-        padded = b" " + window + b" " + FILLER
+        padded = START + window + b" " + FILLER
         ordinary, toxic = (len(c.compress(padded)) for c in self._by)
         if len(self) >= REMEMBERED:
             self.clear()
@@ -83,88 +92,114 @@ def saved_bytes(docs: DataFrame, ordinary: bytes, toxic: bytes) -> DataFrame:
 _DISTANCES: dict[tuple[bytes, bytes], Distance] = {}
 
 
-@dataclass
-class Calibration:
-    """The least saving that counts as a hit, and the weights of a document's hits."""
+def hit_rates(saved: np.ndarray) -> np.ndarray:
+    """For each threshold, how many windows save as many bytes, and how dense they are; all zero without hits."""
+    windows = saved.sum(axis=1)
+    hits = [saved[:, least:].sum(axis=1) for least in BYTES_SAVED]
+    return np.column_stack([np.log1p(h) for h in hits] + [np.log1p(100 * h / (windows + 20)) for h in hits])
 
-    least: int
-    weights: np.ndarray
 
-    def score(self, saved: np.ndarray) -> np.ndarray:
-        x = hit_rates(saved, self.least)
-        return sigmoid(x @ self.weights[:-1] + self.weights[-1])
+def without_copies(training: DataFrame) -> DataFrame:
+    """``training`` with one document of each group of near copies.
 
+    Documents are near copies if one of six min-hashes of their word triples
+    agrees. The one with the smallest id stays.
+    """
+
+    def rows(ids: list, texts: list) -> Iterator[tuple]:
+        for doc_id, text in zip(ids, texts):
+            words = word_hashes(text or "")[0]
+            triples = ngram_hashes(words, min(3, max(1, len(words)))).view(np.uint64)
+            salted = [mix(triples ^ np.uint64(salt)) for salt in range(1, 7)]
+            yield doc_id, [int(h.min().view(np.int64)) if len(h) else 0 for h in salted]
 
-def hit_rates(saved: np.ndarray, least: int) -> np.ndarray:
-    hits, windows = saved[:, least:].sum(axis=1), saved.sum(axis=1)
-    return np.column_stack([hits > 0, np.log1p(hits), np.log((hits + 0.2) / (windows + 20))])
+    marks = map_rows(training, ["doc_id", "text"], "doc_id long, marks array<long>", rows)
+    marks = marks.select("doc_id", F.posexplode("marks").alias("salt", "mark"))
+    first = marks.groupBy("salt", "mark").agg(F.min("doc_id").alias("first"))
+    copies = marks.join(first, ["salt", "mark"]).where("doc_id > first").select("doc_id").distinct()
+    return training.join(copies, "doc_id", "left_anti")
 
 
 def dictionaries(training: DataFrame) -> tuple[bytes, bytes]:
-    """Ordinary and toxic dictionary content from rows of (doc_id, text, label).
-
-    Words and their stems are counted in every document; a whole word ends
-    with a space. Only as many as fill a dictionary reach the driver.
-    """
+    """Ordinary and toxic dictionary content from rows of (doc_id, text, label), both labels present."""
 
-    def rows(labels: list, texts: list) -> Iterator[tuple]:
+    def pieces(labels: list, texts: list) -> Iterator[tuple]:
         for label, text in zip(labels, texts):
-            found = Counter()
-            for word, times in Counter(windows(text)).items():
-                if len(word) < 64:
-                    for piece in pieces(word.decode("utf-8", "replace")):
-                        found[piece] += times
-            yield label, list(found), [min(times, MOST_REPEATS) for times in found.values()]
+            words = (word.decode("utf-8", "replace") for word in set(windows(text)))
+            yield label, list({piece for word in words for piece in parts(word)})
 
+    def passages(ids: list, texts: list) -> Iterator[tuple]:
+        for doc_id, text in zip(ids, texts):
+            words = windows(text)
+            start = doc_id % max(1, len(words) - ORDINARY_WORDS + 1)
+            yield (b"".join(START + word + b" " for word in words[start : start + ORDINARY_WORDS]),)
+
+    training = store_and_reload(without_copies(training), training.sparkSession, "toxicity-distinct")
     totals = {row.label: row["count"] for row in training.groupBy("label").count().collect()}
     toxic_docs, ordinary_docs = totals.get(1, 0), totals.get(0, 0)
-    if not toxic_docs or not ordinary_docs:
-        raise ValueError("labels of both kinds are needed")
-    found = map_rows(training, ["label", "text"], "label int, pieces array<string>, times array<long>", rows)
-    counts = found.select("label", F.inline(F.arrays_zip("pieces", "times"))).groupBy(F.col("pieces").alias("piece")).agg(
-        F.sum(F.col("label") * F.col("times")).alias("toxic"),
-        F.sum((1 - F.col("label")) * F.col("times")).alias("ordinary"),
-        F.sum(F.col("times") * F.col("times")).alias("squares"),
-        F.sum(1 - F.col("label")).alias("ordinary_documents"),
+    counts = (
+        map_rows(training, ["label", "text"], "label int, pieces array<string>", pieces)
+        .select("label", F.explode("pieces").alias("piece"))
+        .groupBy("piece")
+        .agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("ordinary"))
+        .where((F.col("toxic") > 2) & (F.col("toxic") / toxic_docs > 8 * (F.col("ordinary") + 0.5) / max(ordinary_docs, 1)))
     )
-    counts = store_and_reload(counts.where("toxic + ordinary > 2"), training.sparkSession, "toxicity-words")
-    documents = toxic_docs + ordinary_docs
-    mean = (F.col("toxic") + F.col("ordinary")) / documents
-    excess = F.col("toxic") / toxic_docs - F.col("ordinary") / ordinary_docs
-    spread = F.sqrt((F.col("squares") / documents - mean * mean) * (1 / toxic_docs + 1 / ordinary_docs) + 1e-12)
-    telling = (
-        counts.where((excess / spread > 6) & (F.col("toxic") / toxic_docs > 8 * F.col("ordinary") / ordinary_docs))
-        .orderBy((excess / spread).desc(), "piece")
-        .limit(DICTIONARY_BYTES // 8)
-        .collect()
+    found = {}
+    for piece, toxic, ordinary in counts.collect():
+        share = (toxic + ordinary) / (toxic_docs + ordinary_docs)
+        spread = math.sqrt(share * (1 - share) * (1 / toxic_docs + 1 / max(ordinary_docs, 1)) + 1e-12)
+        found[piece] = (toxic / toxic_docs - ordinary / max(ordinary_docs, 1)) / spread, toxic
+    chosen = most_telling({piece: z for piece, (z, _) in found.items() if z > 6})
+    samples = [START + piece.encode() for piece in chosen for _ in range(found[piece][1])]
+    ordinary = map_rows(
+        training.where("label = 0").orderBy(F.xxhash64("doc_id")).limit(ORDINARY_WINDOWS), ["doc_id", "text"], "passage binary", passages
     )
-    common = (
-        counts.where(F.col("piece").endswith(" ")).orderBy(F.desc("ordinary_documents"), "piece").limit(DICTIONARY_BYTES // 8).collect()
+    # The trainer keeps what recurs across the whole of its input, so all pieces are mixed.
+    random.Random(0).shuffle(samples)
+    groups = len(samples) // 12 + 1
+    joined = [b"".join(samples[at::groups]) for at in range(groups)]
+    tries = [train(joined, segment) for segment in TOXIC_SEGMENTS]
+    return (
+        train(sorted(row.passage for row in ordinary.collect()), ORDINARY_SEGMENT),
+        # The trainer cuts its input into segments, and each length cuts other pieces in two.
+        max(tries, key=lambda content: sum(START + piece.encode() in content for piece in chosen)),
     )
-    # The most telling words stand last, where a match is cheapest.
-    return tuple(_content([row.piece for row in found]) for found in (common, telling))
 
 
-def pieces(word: str) -> list[str]:
+def parts(word: str) -> list[str]:
     """A word, closed by a space, and its stems."""
     return [word + " ", *(word[:n] for n in STEM_LETTERS if n < len(word))]
 
 
-def _content(found: list[str]) -> bytes:
-    return b"".join(b" " + piece.encode() for piece in [*reversed(found), ""])[-DICTIONARY_BYTES:]
+def most_telling(scores: dict[str, float]) -> list[str]:
+    """The best piece of each family, where one piece begins with the other; of equal ones the longest."""
+    chosen, beginnings = [], set()
+    for piece in sorted(scores, key=lambda p: (-round(scores[p], 2), -len(p), p)):
+        word = piece.rstrip()
+        starts = {word[:n] for n in range(1, len(word) + 1)}
+        if word not in beginnings and starts.isdisjoint(own.rstrip() for own in chosen):
+            chosen.append(piece)
+            beginnings |= starts
+    return chosen
+
 
+def train(samples: list[bytes], segment: int) -> bytes:
+    """Content of a dictionary that zstandard trains on the samples; too few of them are used as they stand."""
+    try:
+        trained = zstandard.train_dictionary(DICTIONARY_BYTES, samples, k=segment, d=6).as_bytes()
+    except zstandard.ZstdError:
+        return b"".join(samples)[-DICTIONARY_BYTES:]
+    return trained[trained.index(CONTENT_MARK) + len(CONTENT_MARK) :]
 
-def calibrate(counted: list[tuple[list[int], int]]) -> Calibration:
-    """Choose the least saving and the weights by the likelihood of the training labels."""
-    saved, y = np.array([s for s, _ in counted]), np.array([label for _, label in counted], float)
-    best = None
-    for least in BYTES_SAVED:
-        found = Calibration(least, fit_logistic(hit_rates(saved, least), y, np.ones(len(y))))
-        p = np.clip(found.score(saved), 1e-6, 1 - 1e-6)
-        loss = -np.mean(y * np.log(p) + (1 - y) * np.log(1 - p))
-        if best is None or loss < best[0]:
-            best = (loss, found)
-    return best[1]
+
+def calibrate(counted: list[tuple[list[int], int]]) -> np.ndarray:
+    """Weights of the hits at each threshold, constant last, that explain the training labels best.
+
+    Toxic documents are few, and missing one is worse than a false alarm, so
+    both labels weigh the same in all.
+    """
+    x, y = hit_rates(np.array([s for s, _ in counted])), np.array([label for _, label in counted], float)
+    return fit_logistic(x, y, np.where(y == 1, 0.5 / y.mean(), 0.5 / (1 - y.mean())))
 
 
 def classify(docs: DataFrame, labels: DataFrame, training_documents: int = 20_000) -> DataFrame:
@@ -173,7 +208,9 @@ def classify(docs: DataFrame, labels: DataFrame, training_documents: int = 20_00
     ``labels`` holds doc_id and toxic (1 toxic, 0 not). At most
     ``training_documents`` labelled documents, drawn by a hash of their id,
     are learnt from; a fifth of all documents never takes part. Null and empty
-    texts get the score of a text without hits.
+    texts get the score of a text without hits. Repeated rows stay, an empty
+    table gives an empty result, and other columns are ignored. Without labels
+    of both kinds to learn from, every document gets the score 0.
     """
     spark = docs.sparkSession
     work_dir(spark)
@@ -186,14 +223,17 @@ def classify(docs: DataFrame, labels: DataFrame, training_documents: int = 20_00
     training = store_and_reload(
         docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"), spark, "toxicity-training"
     )
-    ordinary, toxic = dictionaries(training)
-    counted = saved_bytes(training, ordinary, toxic).join(F.broadcast(chosen), "doc_id").select("saved", "label")
-    model = calibrate([(row.saved, row.label) for row in counted.collect()])
+    if training.select("label").distinct().count() < 2:
+        scored = docs.select("doc_id", F.lit(0.0).alias("score"))
+    else:
+        ordinary, toxic = dictionaries(training)
+        counted = saved_bytes(training, ordinary, toxic).join(F.broadcast(chosen), "doc_id").select("saved", "label")
+        weights = calibrate([(row.saved, row.label) for row in counted.collect()])
 
-    def rows(ids: list, saved: list) -> Iterator[tuple]:
-        yield from zip(ids, model.score(np.array(saved)).tolist())
+        def rows(ids: list, saved: list) -> Iterator[tuple]:
+            yield from zip(ids, sigmoid(hit_rates(np.array(saved)) @ weights[:-1] + weights[-1]).tolist())
 
-    scored = map_rows(saved_bytes(docs, ordinary, toxic), ["doc_id", "saved"], "doc_id long, score double", rows)
+        scored = map_rows(saved_bytes(docs, ordinary, toxic), ["doc_id", "saved"], "doc_id long, score double", rows)
     return scored.select(
         "doc_id",
         (remainder(F.col("doc_id"), FOLDS) == HELD_OUT).alias("held_out"),

@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 
 from gridclimate.llm import decontaminate, html_text, line_templates, neighbours, packing, quality
 from gridclimate.llm import simhash, substrings, token_files, toxicity
-from gridclimate.llm.tokens import default_tokenizer
+from gridclimate.llm.tokens import TextEncoder, default_tokenizer
 from gridclimate.session import fresh_path
 
 
@@ -229,3 +229,36 @@ def test_classifiers_score_odd_rows(spark, sf01, odd_docs):
     docs = spark.read.parquet(f"{sf01}/documents.parquet").where("doc_id > 6").unionByName(odd_docs)
     for module in (toxicity, quality):
         assert module.classify(docs, labels).where("doc_id <= 6 and score between 0 and 1").count() == 7
+
+
+def test_toxic_stems_are_learnt(spark, words, make_docs):
+    """Toxic texts are made up: each holds a few rare forms of two invented stems."""
+    draw = random.Random(6)
+    texts = []
+    for i in range(1200):
+        text = draw.choices(words, k=60)
+        if i % 4 == 0:
+            for _ in range(3):
+                text[draw.randrange(60)] = draw.choice(["grumpfl", "zwickst"]) + draw.choice(words)
+        texts.append((i, " ".join(text)))
+    docs = make_docs([*texts, (9_000, None), (9_001, "")])
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i, _ in texts], "doc_id long, toxic int")
+    rows = {r.doc_id: r for r in toxicity.classify(docs, labels).collect()}
+    right = [rows[i].predicted == (i % 4 == 0) for i, _ in texts if rows[i].held_out]
+    assert len(rows) == 1202 and sum(right) / len(right) > 0.95
+    assert rows[9_000].score == rows[9_001].score < 0.5
+
+
+def test_toxicity_without_labels_or_documents(spark, odd_docs):
+    labels = spark.createDataFrame([], "doc_id long, toxic int")
+    assert [r.score for r in toxicity.classify(odd_docs, labels).collect()] == [0.0] * 7
+    assert toxicity.classify(odd_docs.limit(0), labels).count() == 0
+
+
+def test_encoder_keeps_what_it_met_lately(monkeypatch):
+    monkeypatch.setattr("gridclimate.llm.tokens.REMEMBERED", 40)
+    own = TextEncoder(default_tokenizer())
+    draw = random.Random(2)
+    for _ in range(40):
+        text = " ".join(draw.choices(["alpha", "beta", *(f"w{i}" for i in range(60))], k=12))
+        assert own.encode([text], 7)[0].tolist() == [*plain_ids(text), 7]
