@@ -30,7 +30,9 @@ class TextEncoder:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.encode_special_tokens = True
+        # Pieces met since the memory was last halved, and those met before that.
         self._known: dict[str, bytes] = {}
+        self._older: dict[str, bytes] = {}
         # A byte-level vocabulary writes each byte as one character.
         words = self._tokenizer.get_vocab(with_added_tokens=True)
         self._bytes = np.zeros(max(words.values(), default=0) + 1, np.int64)
@@ -39,9 +41,16 @@ class TextEncoder:
     def encode(self, texts: list[str | None], end_id: int) -> list[np.ndarray]:
         """The ids of each text followed by ``end_id``; a null text counts as empty."""
         pieces = [_pieces(text) if text else [] for text in texts]
-        if len(self._known) > REMEMBERED:
-            self._known.clear()
-        self._learn(list(set().union(*pieces).difference(self._known)))
+        if len(self._known) > REMEMBERED // 2:
+            self._older, self._known = self._known, {}
+        new = []
+        for piece in set().union(*pieces).difference(self._known):
+            known = self._older.get(piece)
+            if known is None:
+                new.append(piece)
+            else:
+                self._known[piece] = known
+        self._learn(new)
         end = np.array([end_id], "<u4").tobytes()
         return [np.frombuffer(b"".join(map(self._known.__getitem__, own)) + end, "<u4") for own in pieces]
 
