@@ -99,7 +99,7 @@ def points_in_polygons(
     return hits.select(*[pts[c] if c in points.columns else F.col(c) for c in cols]).distinct()
 
 
-def _segment_tiles(size: float) -> Column:
+def segment_tiles(size: float) -> Column:
     """Tiles (tx, ty) a segment x1,y1 -> x2,y2 passes through, boundaries included."""
     xlo, xhi = F.least("x1", "x2"), F.greatest("x1", "x2")
     ylo, yhi = F.least("y1", "y2"), F.greatest("y1", "y2")
@@ -163,7 +163,7 @@ def polygons_intersect(
     re_ = explode_edges(right, right_geom, right_keys)
 
     def tiled(edges: DataFrame, keys: list[str], prefix: str) -> DataFrame:
-        t = F.explode(_segment_tiles(edge_tile)).alias("t")
+        t = F.explode(segment_tiles(edge_tile)).alias("t")
         cols = [F.col(c).alias(prefix + c) for c in ("x1", "y1", "x2", "y2")]
         return edges.select(*keys, *cols, t).select(*keys, *[prefix + c for c in ("x1", "y1", "x2", "y2")], "t.tx", "t.ty")
 

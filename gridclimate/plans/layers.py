@@ -14,6 +14,7 @@ from gridclimate.functions.crs import utm_to_lonlat
 from gridclimate.functions.geometry import clean_ring, round_geometry
 from gridclimate.functions.text import pad_code
 from gridclimate.operators.measure import polygon_centroids
+from gridclimate.operators.repair import valid_polygons
 from gridclimate.plans import cells
 from gridclimate.schemas import GEOM
 from gridclimate.session import fresh_path, store_and_reload
@@ -180,6 +181,20 @@ def clean_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
     return checked.where(F.col("reason").isNull()).select("kommunenummer", "geom", F.col("repaired").cast("boolean"))
 
 
+def valid_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every municipality boundary as a valid multipolygon, self-crossing rings included.
+
+    Municipalities without a shape or without area go to a rejects table.
+    """
+    m = read_table(spark, data_dir, "municipalities").select("kommunenummer", "omrade").dropDuplicates()
+    found = store_and_reload(valid_polygons(m, "kommunenummer", "omrade"), spark, "valid_boundaries")
+    reason = F.when(F.col("omrade").isNull(), "missing_geometry").otherwise("no_area")
+    rejects = m.join(found, "kommunenummer", "left_anti").select("kommunenummer", reason.alias("reason"))
+    store_and_reload(rejects, spark, "invalid_boundaries")
+    geom = F.struct(F.lit(WORKING_SRID).alias("srid"), "parts").cast(GEOM)
+    return found.select("kommunenummer", geom.alias("geom"), F.size("parts").alias("part_count"), "area")
+
+
 def lonlat_geometry(geom: F.Column) -> F.Column:
     """A geometry with its vertices as longitude and latitude."""
 
