@@ -98,7 +98,7 @@ def population_snow_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     ranked = cells.ranked_cells_stage(spark, data_dir)
     change = maps.change_map(spark, data_dir, datasets=("snow",)).where(F.col("type") == "ski_days")
     losing_points = change.where(F.col("diff_abs") < 0).select("x", "y")
-    pairs = cells.cell_point_pairs(spark, data_dir, ranked).select("cell_id", "x", "y")
+    pairs = cells.cell_point_pairs(spark, data_dir, ("grid_snow",)).select("cell_id", "x", "y")
     losing_cells = pairs.join(losing_points, ["x", "y"], "left_semi").select("cell_id").distinct()
     flagged = ranked.select("cell_id", "region_code", "population").join(
         losing_cells.withColumn("losing", F.lit(True)), "cell_id", "left"
