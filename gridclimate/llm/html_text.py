@@ -2,9 +2,10 @@
 
 Every element of a page gets a density: its characters per tag, lowered by the
 share of links in it. The element whose children have the largest sum of
-densities is the core of the article. Where no tag marks the whole article, it
-reaches up to the last element around the core that has more prose or a title
-beside it; only lists of links are left out there.
+densities is the core of the article. Where no tag marks the whole article, the
+lowest density on the path from the core up to the body is the threshold: the
+article reaches up to the last element on that path that has text of a like
+density, or a title, beside the core; only lists of links are left out there.
 """
 
 from __future__ import annotations
@@ -18,11 +19,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridclimate.llm.common import map_rows, table
 
+# Comments, declarations and tags. Quotes count after an equals sign alone. What the page's end cuts off reaches up to
+# there. Nothing is read twice, so the time grows with the page's length alone.
 TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*'|[\"'])*?)(/?)>", re.S
+    r"<!--.*?(?:-->|\Z)|<[!?][^>]*+(?:>|\Z)"
+    r"|<(/?)([a-zA-Z][^\s/>]*+)((?:[^=>]++|=\s*+(?:\"[^\"]*+\"|'[^']*+')?+)*+)(?:>|\Z)",
+    re.S,
 )
-LABELS = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
-LABEL_WORD = re.compile(r"[a-z]+")
+LABELS = re.compile(r"(?<![\w-])(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+LABEL_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 RAW = frozenset("script style textarea title noscript iframe template".split())
@@ -32,18 +37,35 @@ BLOCKS = frozenset(
 )
 # Elements that end an open element of the given kinds when they begin.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
-NEVER_TEXT = frozenset("script style textarea title noscript iframe template head nav footer aside form button select dialog menu".split())
+NEVER_TEXT = frozenset("script style textarea title noscript iframe template head nav footer aside button select dialog menu".split())
 BOILERPLATE = frozenset(
     "ad ads advert adverts advertisement advertisements sponsor sponsored promo promotion banner sidebar comment comments"
     " disqus cookie cookies consent notice notices gdpr newsletter subscribe signup login share sharing social related"
     " recommended breadcrumb breadcrumbs pagination pager menu nav navbar navigation footer popup modal overlay toolbar"
     " widget complementary contentinfo search".split()
 )
+# Words that only say what part of the page's frame a label names; with any other word it names a subject.
+FRAME = frozenset(
+    "area background bar block bottom box btn button buttons card column container content holder inner item items"
+    " left link links list main mobile outer page panel placeholder post posts right row section site slot small sticky top"
+    " unit wrap wrapper zone".split()
+)
 WHOLE = frozenset(("article", "main"))
-LEAST_PROSE = 80  # characters outside links
+PROSE = frozenset(("article", "main", "p"))
+LIKE_DENSITY = 0.25  # of the threshold
 LEAST_LINKS = 3
 
 
+def names_boilerplate(attributes: str, boilerplate: frozenset[str]) -> bool:
+    """Whether a class, id or role names a part of the page's frame, as ``ad-slot`` does and ``search-strategy`` does not."""
+    for match in LABELS.finditer(attributes):
+        for name in (match[1] or match[2] or match[3] or "").split():
+            words = {word.lower() for word in LABEL_WORD.findall(name)}
+            if words & boilerplate and words <= boilerplate | FRAME:
+                return True
+    return False
+
+
 class Page:
     """A page as arrays over its elements, in page order, and the runs of text between tags."""
 
@@ -80,11 +102,11 @@ class Page:
         if tag in ENDS:
             self._end(stack, ENDS[tag], {"table", "ul", "ol", "dl"})
         parent = stack[-1]
-        labels = {w for m in LABELS.finditer(attributes) for w in LABEL_WORD.findall((m[1] or m[2] or m[3] or "").lower())}
         outside = not any(self.tags[i] in WHOLE for i in stack)
         structural = tag in WHOLE or tag in ("html", "body")
-        self.skipped.append(self.skipped[parent] or tag in NEVER_TEXT or (outside and tag == "header"))
-        self.labelled.append(not structural and bool(labels & BOILERPLATE or (outside and "header" in labels)))
+        named = names_boilerplate(attributes, BOILERPLATE | {"header"} if outside else BOILERPLATE)
+        self.skipped.append(self.skipped[parent] or tag in NEVER_TEXT)
+        self.labelled.append(not structural and (tag == "form" or (outside and tag == "header") or named))
         self.tags.append(tag)
         self.parents.append(parent)
         stack.append(len(self.tags) - 1)
@@ -99,12 +121,15 @@ class Page:
                 return
 
     def _skip_labelled(self) -> None:
-        """Skip what is labelled as boilerplate, but nothing that holds most of the text.
+        """Skip forms, the page's header and what is labelled as boilerplate, but nothing that wraps most of the text.
 
         Only the text in articles counts if there is any, else that in the
-        main element, else all.
+        main element, else all. A wrapper has a paragraph or an article in it.
         """
         size = len(self.tags)
+        prose = [tag in PROSE for tag in self.tags]
+        for node in range(size - 1, 0, -1):
+            prose[self.parents[node]] |= prose[node]
         rank, chars = [0] * size, [0] * size
         for node in range(1, size):
             rank[node] = max(rank[self.parents[node]], {"main": 1, "article": 2}.get(self.tags[node], 0))
@@ -116,11 +141,11 @@ class Page:
         for node in range(size - 1, 0, -1):
             chars[self.parents[node]] += chars[node]
         for node in range(1, size):
-            boilerplate = self.labelled[node] and 2 * chars[node] <= chars[0]
+            boilerplate = self.labelled[node] and not (prose[node] and 2 * chars[node] > chars[0])
             self.skipped[node] = self.skipped[node] or self.skipped[self.parents[node]] or boilerplate
 
-    def densities(self) -> tuple[list[float], list[int], list[bool]]:
-        """Of each element its density, its characters outside links, and whether it is a list of links."""
+    def densities(self) -> tuple[list[float], list[bool]]:
+        """Of each element its density and whether it is a list of links."""
         size = len(self.tags)
         chars, tags, link_chars, link_tags, links = [0] * size, [1] * size, [0] * size, [0] * size, [0] * size
         for node, text in self.texts:
@@ -144,12 +169,11 @@ class Page:
                 c, linked, other = chars[i], max(1, link_chars[i]), max(1, chars[i] - link_chars[i])
                 base = log(c / other * link_chars[i] + share * c + e)
                 found[i] = c / tags[i] * max(0.0, log(c / linked * tags[i] / max(1, link_tags[i]) + 1)) / base
-        prose = [c - linked for c, linked in zip(chars, link_chars)]
-        return found, prose, [n >= LEAST_LINKS and p < linked for n, p, linked in zip(links, prose, link_chars)]
+        return found, [n >= LEAST_LINKS and c < 2 * linked for n, c, linked in zip(links, chars, link_chars)]
 
     def main_elements(self) -> list[bool]:
         """Whether each element belongs to the main text."""
-        (density, prose, link_list), size = self.densities(), len(self.tags)
+        (density, link_list), size = self.densities(), len(self.tags)
         sums = [0.0] * size
         for node in range(1, size):
             sums[self.parents[node]] += density[node]
@@ -158,7 +182,7 @@ class Page:
         while path[-1] > 0:
             path.append(self.parents[path[-1]])
         whole = [i for i in path if self.tags[i] in WHOLE]
-        top = whole[-1] if whole else self._around(path, prose, link_list)
+        top = whole[-1] if whole else self._around(path, density, sums, link_list)
         above = set() if whole else set(path[1:])
         inside = [False] * size
         inside[top] = not self.skipped[top]
@@ -168,20 +192,25 @@ class Page:
             inside[node] = inside[parent] and not self.skipped[node] and not beside
         return inside
 
-    def _around(self, path: list[int], prose: list[int], link_list: list[bool]) -> int:
-        """The last element of a path to the root that has prose or a title outside the element before it."""
-        beside, titled = dict.fromkeys(path[1:], 0), set()
-        for i, node in enumerate(path[1:]):
-            beside[node] = prose[node] - prose[path[i]]
+    def _around(self, path: list[int], density: list[float], sums: list[float], link_list: list[bool]) -> int:
+        """The last element of a path to the root that has dense text or a title outside the element before it."""
+        least = LIKE_DENSITY * min(density[node] for node in path)
+        reached, below = {path[0]}, dict.fromkeys(path)
+        listed = [False] * len(self.tags)
+        for node, text in self.texts:
+            # Text that stands in an element of the path itself counts as one with a single tag.
+            if node in below and text and len(text.strip()) * log(len(text.strip()) + 1) >= least > 0:
+                reached.add(node)
         for node in range(1, len(self.tags)):
+            if node in below:
+                continue
             parent = self.parents[node]
-            if parent in beside and node not in path and link_list[node]:
-                beside[parent] -= prose[node]
-            if self.tags[node] == "h1" and not self.skipped[node]:
-                while parent not in path:
-                    parent = self.parents[parent]
-                titled.add(parent)
-        return next((node for node in reversed(path) if node in titled or beside.get(node, 0) >= LEAST_PROSE), path[0])
+            below[node] = parent if parent in path else below[parent]
+            listed[node] = listed[parent] or link_list[node]
+            dense = max(density[node], sums[node]) >= least > 0 and not listed[node]
+            if not self.skipped[node] and (dense or self.tags[node] == "h1"):
+                reached.add(below[node])
+        return next(node for node in reversed(path) if node in reached)
 
 
 def main_text(html: str | None) -> str:

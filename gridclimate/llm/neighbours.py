@@ -50,8 +50,12 @@ class Forest:
         self.order = np.argsort(hashes, axis=1, kind="stable")
         self.sorted = np.take_along_axis(hashes, self.order, axis=1)
 
-    def candidates(self, queries: np.ndarray, wanted: int) -> Iterator[np.ndarray]:
-        """For each query the block's rows that share a prefix with it, from the longest prefix that gives enough."""
+    def candidates(self, queries: np.ndarray, wanted: int, least: int) -> Iterator[np.ndarray]:
+        """For each query the block's rows that share a prefix with it, from the longest prefix that gives enough.
+
+        ``wanted`` counts a row once for each tree that finds it. Where that
+        leaves fewer than ``least`` different rows, the whole block is taken.
+        """
         hashes = plane_bits(np.column_stack([queries, np.zeros(len(queries))]), self.trees)
         first = np.zeros((self.trees, len(queries)), np.int64)
         last = np.full_like(first, self.size)
@@ -71,7 +75,7 @@ class Forest:
             found = np.zeros(self.size, bool)
             for tree in range(self.trees):
                 found[self.order[tree, first[tree, q] : last[tree, q]]] = True
-            yield np.flatnonzero(found)
+            yield np.flatnonzero(found) if np.count_nonzero(found) >= least else np.arange(self.size)
 
 
 def nearest(
@@ -83,7 +87,8 @@ def nearest(
     equal scores go to the smaller id. Vectors that are null, zero or not
     finite take no part, and only vectors of equal length are compared. The
     trees together return candidates, repeats included, for ``share`` times
-    the rows of a block; vectors without any structure need about 1 for nine
+    the rows of a block, but at least ``k`` different ones; an empty table has
+    no neighbours, and repeated rows are found once each. Vectors without any structure need about 1 for nine
     tenths of the true neighbours.
     """
     spark = vectors.sparkSession
@@ -114,7 +119,7 @@ def nearest(
             ids, x, q = rows.vec_id.to_numpy(), np.stack(rows.v.to_numpy()), np.stack(asking.v.to_numpy())
             forest = Forest(x, longest, trees)
             wanted = max(int(share * len(x)), 4 * k)
-            for query_id, vector, near in zip(asking.vec_id, q, forest.candidates(q, wanted)):
+            for query_id, vector, near in zip(asking.vec_id, q, forest.candidates(q, wanted, k + 1)):
                 near = near[ids[near] != query_id]
                 scores = np.einsum("ij,j->i", x[near], vector)
                 best = np.argsort(-scores, kind="stable")[:k]

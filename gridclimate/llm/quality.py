@@ -94,7 +94,10 @@ class Discriminant:
 
 
 def fit(labelled: DataFrame, shrinkage: float = 0.1) -> Discriminant:
-    """Fit on all rows of (label, x). Only sums leave the executors: their number does not grow with the rows."""
+    """Fit on all rows of (label, x). Only sums leave the executors: their number does not grow with the rows.
+
+    Without two labelled rows of each class there is nothing to tell apart, and every text scores 1.
+    """
     size = N_STATISTICS
     entries = F.transform(
         F.sequence(F.lit(0), F.lit(size * size - 1)),
@@ -111,7 +114,7 @@ def fit(labelled: DataFrame, shrinkage: float = 0.1) -> Discriminant:
         totals[row.label, row.i] = row.v
     n = totals[:, 0]
     if n.min() < 2:
-        raise ValueError("both classes need at least two labelled documents")
+        return Discriminant(np.zeros((2, size)), np.zeros((2, size, size)), np.zeros(2), np.array([0.0, 30.0]))
     means = totals[:, 1 : 1 + size] / n[:, None]
     squares = totals[:, 1 + size :].reshape(2, size, size) / n[:, None, None]
     covariances = squares - means[:, :, None] * means[:, None, :]
@@ -153,6 +156,7 @@ def classify(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
     ``labels`` holds doc_id and quality (1 good, 0 bad). A quarter of the
     documents, chosen by a checksum of their id, never takes part in the fit.
+    Repeated rows are scored once each; null texts count as empty.
     """
     work_dir(docs.sparkSession)
     found = store_and_reload(with_statistics(docs), docs.sparkSession, "text-statistics")

@@ -97,13 +97,14 @@ def write_tokens(docs: DataFrame, tokenizer: str, folder: str) -> list[int]:
     Each text is encoded whole and followed by an end id; a null text counts
     as empty. Rows that share a doc_id are ordered by their text. A file
     appears under its name only when complete, and a repeated task writes the
-    same bytes again.
+    same bytes again. An empty table leaves an empty folder.
     """
+    store, root = fs.FileSystem.from_uri(folder)
+    store.create_dir(root)
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = fs.FileSystem.from_uri(folder)
-        store.create_dir(root)
         part, attempt = TaskContext.get().partitionId(), TaskContext.get().taskAttemptId()
         doc_ids, ids, held, before, files = [], [], 0, 0, 0
 

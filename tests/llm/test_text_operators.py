@@ -181,6 +181,27 @@ def test_neighbours_reach_recall_and_exact_scores(spark):
     assert hits >= 0.9 * 300
 
 
+@pytest.mark.parametrize("size", [1, 2, 15, 21, 40])
+def test_small_tables_give_all_neighbours(spark, size):
+    x = np.random.default_rng(size).standard_normal((size, 8))
+    vectors = spark.createDataFrame([(i, v) for i, v in enumerate(x.tolist())], "vec_id long, embedding array<double>")
+    found = neighbours.nearest(vectors, vectors).groupBy("query_id").count().collect()
+    assert [r["count"] for r in found] == [min(20, size - 1)] * (size if size > 1 else 0)
+
+
+def test_empty_tables(spark, odd_docs):
+    none = odd_docs.limit(0)
+    folder = fresh_path(spark, "tokens-test")
+    assert token_files.read_tokens(spark, folder, token_files.write_tokens(none, default_tokenizer(), folder)).count() == 0
+    labels = spark.createDataFrame([], "doc_id long, quality int")
+    assert quality.classify(none, labels).count() == 0
+    assert [r.predicted for r in quality.classify(odd_docs, labels).collect()] == [1] * 7
+    vectors = spark.createDataFrame([], "vec_id long, embedding array<double>")
+    assert neighbours.nearest(vectors, vectors).count() == 0
+    assert line_templates.drop_recurring_lines(none).count() == 0
+    assert decontaminate.find_leaks(none, spark.createDataFrame([], "item_id long, text string")).count() == 0
+
+
 def test_main_text_of_pages():
     page = """<html><head><title>T</title></head><body class="x"><header>Top</header><nav><a href=a>Menu</a></nav>
       <div id=story><h1>Head &amp; tail</h1><p>First  <b>paragraph</b>
@@ -206,6 +227,21 @@ def test_labels_skip_no_wrapper_of_the_text(tag):
     assert html_text.main_text(f"<body><article><p>{'word ' * 80}</p></article>{comments}</body>") == ("word " * 80).strip()
 
 
+def test_text_in_forms_and_named_sections_stays():
+    words = ("word " * 80).strip()
+    login = "<form><label>Name</label><input name=user></form>"
+    assert html_text.main_text(f"<body><form id=page><div><p>{words}</p></div></form></body>") == words
+    assert html_text.main_text(f"<body><article><p>{words}</p>{login}</article></body>") == words
+    section = "<section id='search-strategy'><p>How it was searched.</p></section><div class='ad-slot top'>Buy</div>"
+    assert html_text.main_text(f"<body><article><p>{words}</p>{section}</article></body>") == f"{words}\nHow it was searched."
+
+
+def test_page_cut_off_inside_a_tag():
+    attributes = " ".join(f"a{i}='x' b{i}=\"y\" c{i}" for i in range(20_000))
+    assert html_text.main_text(f"<p>Text</p><div {attributes}") == "Text"
+    assert html_text.main_text("<p title=\"a > b\">One</p><p title=\"open>Two</p>") == "One\nTwo"
+
+
 @pytest.mark.parametrize("module, column, accuracy", [(toxicity, "toxic", 0.9), (quality, "quality", 0.95)])
 def test_held_out_accuracy(spark, sf01, module, column, accuracy):
     docs, labels = (spark.read.parquet(f"{sf01}/{name}.parquet") for name in ("documents", "labels"))
