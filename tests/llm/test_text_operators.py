@@ -112,6 +112,23 @@ def test_recurring_lines_stay_once(make_docs, odd_docs):
     assert sorted(map(str, kept.collect())) == sorted(map(str, odd_docs.collect()))
 
 
+def test_boilerplate_that_differs_in_a_name_goes(make_docs, words):
+    """Bylines and their names are made up."""
+    docs = make_docs([(i, f"{' '.join(words[i * 9 : i * 9 + 9])}\nWritten by {words[500 + i]} {words[600 + i]} for the evening news desk") for i in range(12)])
+    rows = {r.doc_id: r for r in line_templates.drop_recurring_lines(docs).collect()}
+    assert [rows[i].dropped_lines for i in range(12)] == [0] + [1] * 11 and words[500] in rows[0].text
+    one = make_docs([(1, "\n".join(f"Written by {w} for the news" for w in words[:20])), (2, "Written by me for the news")])
+    assert line_templates.drop_recurring_lines(one).where("dropped_lines > 0").count() == 0
+
+
+def test_edits_of_a_common_line_stay(make_docs, words):
+    line = words[:12]
+    edited = {i: " ".join([*line[: i % 10 + 2], "edited" + "abcde"[i % 5], *line[i % 10 + 3 :]]) for i in range(30, 40)}
+    docs = make_docs([*((i, " ".join(line)) for i in range(30)), *edited.items()])
+    kept = {r.doc_id: r.text for r in line_templates.drop_recurring_lines(docs).collect()}
+    assert kept == {0: " ".join(line), **dict.fromkeys(range(1, 30), ""), **edited}
+
+
 def test_paragraphs_with_a_common_opening_stay(make_docs, words):
     opening = "In this part of the report"
     docs = make_docs([(i, f"{opening} {' '.join(words[i * 30 : i * 30 + 30])}") for i in range(12)])
