@@ -15,8 +15,7 @@ def snow_seasons(spark: SparkSession, data_dir: str, threshold: float = SNOW_DEP
     """Per grid point and winter: snow days, the first and last of them, and the longest unbroken cover.
 
     A day counts with its largest depth, and is a snow day above ``threshold``
-    cm. Days without a depth neither count nor break a cover. All steps work
-    in the partitions by point that cleaning the grid has made.
+    cm. Days without a depth neither count nor break a cover.
     """
     return winters(grids.clean_snow_frame(spark, data_dir), threshold)
 

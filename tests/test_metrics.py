@@ -5,11 +5,12 @@ from __future__ import annotations
 import datetime as dt
 
 from helpers import approx_equal_rows, duck, rows_of
+from pyspark.sql import functions as F
 
 from gridclimate.operators import metrics
 from gridclimate.plans import grids
 from gridclimate.schemas import GRID_SNOW, GRID_WEATHER
-from gridclimate.sources.grids import tag_rows
+from gridclimate.sources.grids import clean_steps, split_repeated, tag_rows
 
 NAN = float("nan")
 
@@ -106,7 +107,23 @@ def test_result_does_not_depend_on_partitioning(spark, sf0001):
 
 def test_one_shuffle_per_dataset(spark, sf0001):
     plan = grids.yearly_metrics_frame(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("Exchange") == 2
+    # Per dataset: daily rows of the spans that hold copies, then the sums per point and year.
+    assert plan.count("Exchange") == 4
+    assert plan.count("Exchange hashpartitioning(x") == 2
+
+
+def test_only_spans_with_copies_are_shuffled(spark):
+    days = "timestamp_ntz'2001-01-01' + make_interval(0, 0, 0, cast(id as int)) AS time"
+    once = spark.range(300).selectExpr(days, "1.0D AS x", "2.0D AS y", "cast(id as double) AS tg", "0 AS pref")
+    assert "Exchange" not in clean_steps(once, ["tg"])._jdf.queryExecution().executedPlan().toString()
+    # The other file's copy of one day, and a second step on another day.
+    copy = once.where("tg = 3").withColumn("pref", F.lit(1)).withColumn("tg", F.lit(None).cast("double"))
+    noon = once.where("tg = 200").withColumn("time", F.expr("time + interval 12 hours"))
+    rows = once.unionByName(copy).unionByName(noon)
+    once_spans, repeated = split_repeated(rows)
+    assert 0 < repeated.count() <= 130 and once_spans.count() + repeated.count() == 302
+    expected = once.unionByName(noon).select("time", "x", "y", "tg")
+    assert sorted(rows_of(clean_steps(rows, ["tg"]))) == sorted(rows_of(expected))
 
 
 def test_cell_decade_means_and_anomalies_equal_sql(spark, sf0001):
