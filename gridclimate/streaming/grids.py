@@ -26,7 +26,7 @@ from gridclimate.operators import metrics
 from gridclimate.plans import regions
 from gridclimate.schemas import GRID_SNOW, GRID_WEATHER
 from gridclimate.session import fresh_path, store
-from gridclimate.sources.grids import calendar_day_filter, tag_rows
+from gridclimate.sources.grids import calendar_day_filter, split_repeated, tag_rows
 
 STEP = ["time", "x", "y"]
 DAILY_WEATHER = "time timestamp_ntz, x double, y double, tg double, rr double, pref int, year int, batch long"
@@ -65,14 +65,18 @@ def append_new_steps(spark: SparkSession, tagged: DataFrame, table_path: str, sc
     the years that got rows.
     """
     values = [c for c in tagged.columns if c not in [*STEP, "pref"]]
-    incoming = tagged.groupBy(*STEP).agg(*[F.min_by(v, "pref").alias(v) for v in values], F.min("pref").alias("pref"))
-    incoming = incoming.withColumn("year", F.year("time").cast("int")).checkpoint()
-    years = [r["year"] for r in incoming.select("year").distinct().collect()]
-    stored = read_batches(spark, table_path, schema, batch_id).where(F.col("year").isin(years))
-    known = stored.groupBy(*STEP).agg(F.min("pref").alias("known"))
-    new = incoming.join(known, STEP, "left").where(F.col("known").isNull() | (F.col("pref") < F.col("known"))).drop("known")
-    path = f"{table_path}/batch={batch_id}"
-    store(new, path, ["year"])
+    incoming, repeated = split_repeated(tagged)
+    if repeated is not None:
+        best = repeated.groupBy(*STEP).agg(*[F.min_by(v, "pref").alias(v) for v in values], F.min("pref").alias("pref"))
+        incoming = incoming.unionByName(best)
+    incoming = incoming.withColumn("year", F.year("time").cast("int"))
+    if any(b < batch_id for b in finished_batches(spark, table_path)):
+        years = [r["year"] for r in tagged.select(F.year("time").alias("year")).distinct().collect()]
+        stored = read_batches(spark, table_path, schema, batch_id).where(F.col("year").isin(years))
+        known = stored.groupBy(*STEP).agg(F.min("pref").alias("known"))
+        incoming = incoming.join(known, STEP, "left").where(F.col("known").isNull() | (F.col("pref") < F.col("known"))).drop("known")
+    # Rows stay in the order of their delivery, whose years Parquet's statistics tell apart.
+    store(incoming, f"{table_path}/batch={batch_id}")
     added = read_batches(spark, table_path, schema).where(F.col("batch") == batch_id)
     return [r["year"] for r in added.select("year").distinct().collect()]
 
@@ -85,7 +89,10 @@ def read_daily(spark: SparkSession, table_path: str, schema: str) -> DataFrame:
     """
     rows = read_batches(spark, table_path, schema).drop("batch")
     own, other = rows.where(F.col("pref") == 0), rows.where(F.col("pref") != 0)
-    return own.unionByName(other.join(own.select(*STEP), STEP, "left_anti"))
+    # A bettered copy lies on one of the few dates that have copies from other files.
+    dates = other.select(F.to_date("time").alias("date")).distinct()
+    bettering = own.join(F.broadcast(dates), F.to_date("time") == F.col("date"), "left_semi").select(*STEP)
+    return own.unionByName(other.join(bettering, STEP, "left_anti"))
 
 
 def read_newest(spark: SparkSession, table_path: str, schema: str, keys: list[str]) -> DataFrame:

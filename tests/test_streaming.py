@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 from helpers import approx_equal_rows, rows_of
 from pyspark.errors import StreamingQueryException
@@ -9,6 +11,7 @@ from pyspark.sql import functions as F
 
 from gridclimate.plans import grids, regions
 from gridclimate.schemas import GRID_SNOW, GRID_WEATHER
+from gridclimate.session import work_dir
 from gridclimate.sources.tables import read_table
 from gridclimate.streaming import grids as streams
 
@@ -57,6 +60,13 @@ def test_streamed_clean_weather_restart(spark, sf0001, tmp_path):
     assert approx_equal_rows(rows_of(got), rows_of(grids.clean_weather_frame(spark, sf0001)))
 
 
+def test_landing_a_batch_keeps_no_second_copy_of_it(spark, sf0001, tmp_path):
+    copies = Path(work_dir(spark).removeprefix("file:"))
+    before = set(copies.glob("rdd-*"))
+    streams.land_clean_weather(spark, sf0001, str(tmp_path / "table"), str(tmp_path / "progress"))
+    assert set(copies.glob("rdd-*")) == before
+
+
 def test_streamed_day_snapshot_equals_batch(spark, sf0001):
     got = streams.streamed_day_snapshot(spark, sf0001)
     assert approx_equal_rows(rows_of(got), rows_of(regions.day_snapshot_frame(spark, sf0001)))
