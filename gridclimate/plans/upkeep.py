@@ -84,8 +84,19 @@ def wanted_dataset_years(last_year: int, variable: str | None = None) -> list[tu
     return [(d, y) for d in datasets for y in range(FIRST_YEAR[d], last_year + 1)]
 
 
+def year_ranges(years: list[int]) -> list[tuple[int, int]]:
+    """The years as inclusive ranges, each as long as can be: every row is compared with each range."""
+    ranges: list[tuple[int, int]] = []
+    for y in sorted(set(years)):
+        if ranges and ranges[-1][1] == y - 1:
+            ranges[-1] = (ranges[-1][0], y)
+        else:
+            ranges.append((y, y))
+    return ranges
+
+
 def _metrics_for(spark: SparkSession, data_dir: str, dataset: str, years: list[int]) -> DataFrame:
-    ranges = [(y, y) for y in sorted(years)]
+    ranges = year_ranges(years)
     rows = weather_rows(spark, data_dir, ranges) if dataset == "weather" else snow_rows(spark, data_dir, ranges)
     yearly = metrics.weather_yearly(rows) if dataset == "weather" else metrics.snow_yearly(rows)
     return yearly.where(F.col("year").isin(*years)).withColumn("dataset", F.lit(dataset))
