@@ -121,6 +121,15 @@ def test_boilerplate_that_differs_in_a_name_goes(make_docs, words):
     assert line_templates.drop_recurring_lines(one).where("dropped_lines > 0").count() == 0
 
 
+def test_long_boilerplate_that_differs_in_a_name_goes(make_docs, words):
+    """Notices and their names are made up."""
+    for at in (2, 19, 20, 38):
+        notice = [[*words[:at], words[500 + i], words[600 + i], *words[at : 38]] for i in range(12)]
+        docs = make_docs([(i, f"{' '.join(words[700 + i * 9 : 709 + i * 9])}\n{' '.join(notice[i])}") for i in range(12)])
+        rows = {r.doc_id: r.dropped_lines for r in line_templates.drop_recurring_lines(docs).collect()}
+        assert rows == {0: 0, **dict.fromkeys(range(1, 12), 1)}
+
+
 def test_edits_of_a_common_line_stay(make_docs, words):
     line = words[:12]
     edited = {i: " ".join([*line[: i % 10 + 2], "edited" + "abcde"[i % 5], *line[i % 10 + 3 :]]) for i in range(30, 40)}
