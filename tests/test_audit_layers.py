@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from gridclimate.plans import audit, cells, layers
 from gridclimate.schemas import GEOM
+from gridclimate.sources.grids import span_counts
 
 
 def test_file_catalog_and_quality_equal_sql(spark, odd):
@@ -18,6 +19,16 @@ def test_file_catalog_and_quality_equal_sql(spark, odd):
     assert approx_equal_rows(rows_of(audit.yearly_coverage(spark, odd)), con.execute(audit.YEARLY_COVERAGE_SQL).fetchall())
 
 
+def test_only_spans_with_repeats_are_suspect(spark):
+    """Made-up rows: one file repeats a day in its second span, the other holds the same days once."""
+    days = [("a", 0), ("a", 1), ("a", 64), ("a", 64), ("b", 0), ("b", 64)]
+    rows = spark.createDataFrame(days, "file_name string, day int").selectExpr(
+        "file_name", "CAST(date_from_unix_date(day) AS timestamp_ntz) AS time", "1.0D AS x", "2.0D AS y"
+    )
+    found = {(r.file_name, r.span): (r.rows, r.repeated) for r in span_counts(rows, ["file_name"]).collect()}
+    assert found == {("a", 0): (2, False), ("a", 1): (2, True), ("b", 0): (1, False), ("b", 1): (1, False)}
+
+
 def test_input_validation_reports_missing_geometry(spark, odd):
     rows = {(r.check, r.table_name, r.item): r.row_count for r in audit.input_validation(spark, odd).collect()}
     con = duck(odd)
