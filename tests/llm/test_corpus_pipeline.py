@@ -36,7 +36,7 @@ def test_each_stage_takes_its_share(spark, make_docs, words):
 def test_long_notices_go_once(spark, make_docs, words):
     """Notices and the names in them are made up."""
     own = {i: " ".join(words[i * 60 : i * 60 + 60]) for i in range(12)}
-    texts = {i: " ".join([f"{text}\nAsk", words[2000 + i], words[2100 + i], *words[2200:2230]]) for i, text in own.items()}
+    texts = {i: " ".join([f"{text}\nPlease ask", words[2000 + i], words[2100 + i], *words[2200:2230]]) for i, text in own.items()}
     docs = make_docs([*texts.items()])
     kept = corpus_pipeline.drop_boilerplate(spark, docs, write_tables(spark, docs, [(1, "a b c d")]))
     assert {r.doc_id: r.text for r in kept.collect()} == {**own, 0: texts[0]}
