@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridclimate.operators.metrics import SNOW_DEPTH_CM
 from gridclimate.plans import grids
+from gridclimate.sources.grids import span_of
 
 FIRST_MONTH = 9
 
@@ -21,19 +22,35 @@ def snow_seasons(spark: SparkSession, data_dir: str, threshold: float = SNOW_DEP
 
 
 def winters(daily: DataFrame, threshold: float = SNOW_DEPTH_CM) -> DataFrame:
-    """The winters of a clean snow table (time, x, y, snow_depth)."""
-    measured = daily.where(F.col("snow_depth").isNotNull())
-    days = measured.groupBy("x", "y", F.to_date("time").alias("day")).agg(F.max("snow_depth").alias("depth"))
-    winter = F.year("day") - F.when(F.month("day") < FIRST_MONTH, 1).otherwise(0)
-    days = days.select("x", "y", "day", winter.cast("int").alias("winter"), (F.col("depth") > threshold).alias("snow"))
-    # Snow days with the same number of bare days before them lie in one cover.
-    so_far = Window.partitionBy("x", "y", "winter").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
-    covers = days.withColumn("cover", F.count_if(~F.col("snow")).over(so_far)).groupBy("x", "y", "winter", "cover")
-    snow_day = F.when(F.col("snow"), F.col("day"))
-    lengths = covers.agg(F.count(snow_day).alias("length"), F.min(snow_day).alias("first"), F.max(snow_day).alias("last"))
-    return lengths.groupBy("x", "y", "winter").agg(
-        F.sum("length").alias("snow_days"),
+    """The winters of a clean snow table (time, x, y, snow_depth).
+
+    Each day is one bit of a 64-day span, so that only a row per point and
+    span is shuffled, whatever the number of days.
+    """
+    day = F.to_date("time")
+    winter = F.year(day) - F.when(F.month(day) < FIRST_MONTH, 1).otherwise(0)
+    snow = F.col("snow_depth") > threshold
+    bit = F.expr("shiftleft(1L, pmod(unix_date(to_date(time)), 64))")
+    spans = (
+        daily.where(F.col("snow_depth").isNotNull())
+        .groupBy("x", "y", winter.cast("int").alias("winter"), span_of("time").alias("span"))
+        .agg(
+            F.bit_or(bit).alias("measured"),
+            F.bit_or(F.when(snow, bit).otherwise(F.lit(0).cast("long"))).alias("snow"),
+            F.min(F.when(snow, day)).alias("first"),
+            F.max(F.when(snow, day)).alias("last"),
+        )
+    )
+    found = spans.groupBy("x", "y", "winter").agg(
+        F.sum(F.bit_count("snow")).alias("snow_days"),
         F.min("first").alias("first_snow_day"),
         F.max("last").alias("last_snow_day"),
-        F.max("length").alias("longest_cover"),
+        F.array_sort(F.collect_list(F.struct("span", "measured", "snow"))).alias("spans"),
+    )
+    # The measured days in order, 1 for snow and 0 for bare ground: a cover is what lies between zeros.
+    days = F.expr(
+        """array_join(transform(spans, s -> array_join(transform(
+            filter(sequence(0, 63), d -> getbit(s.measured, d) = 1), d -> getbit(s.snow, d)), '')), '')"""
     )
+    longest = F.array_max(F.transform(F.split(days, "0"), F.length)).cast("long")
+    return found.withColumn("longest_cover", longest).drop("spans")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pytest
 
@@ -27,6 +28,18 @@ def test_covers_end_with_bare_days_and_with_the_winter(spark):
     }
 
 
+def test_winters_shuffle_spans_of_days_and_not_days(spark):
+    days = spark.sql("SELECT explode(sequence(date'2001-09-01', date'2002-08-31')) AS day")
+    # A made-up winter of 365 depths falls into seven spans of 64 days.
+    daily = days.selectExpr("CAST(day AS timestamp_ntz) AS time", "1.0D AS x", "2.0D AS y", "9.0D AS snow_depth")
+    got = seasons.winters(daily.repartition(2))
+    assert [r.longest_cover for r in got.collect()] == [365]
+    plan = got._jdf.queryExecution().executedPlan()
+    shuffles = re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", plan.toString())
+    assert "Window" not in plan.toString()
+    assert shuffles and all("day" not in keys and "date" not in keys for keys in shuffles)
+
+
 def test_published_files_hold_their_tables(spark, sf0001):
     folder = fresh_path(spark, "publish-test")
     publish.publish_files(spark, sf0001, folder)
