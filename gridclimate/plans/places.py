@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridclimate.operators.joins import join_dimension
@@ -34,10 +34,17 @@ def day_normals(spark: SparkSession, data_dir: str, years: tuple[int, int] = NOR
     points of its ranked cells, in the order of rank, x, y and time.
     """
     lookup = region_point_lookup(spark, data_dir).select("region_code", "rank", "x", "y")
+    in_order = F.row_number().over(Window.partitionBy("region_code").orderBy("rank", "x", "y"))
+    lookup = store_and_reload(lookup.select("region_code", "x", "y", in_order.alias("place")), spark, "region_places")
     points = store_and_reload(lookup.select("x", "y").distinct(), spark, "region_points")
     daily = join_dimension(_daily_values(spark, data_dir, points), lookup, ["x", "y"])
+    # Place and time of day in one number: rows are then summed up as they are read, without a sort.
+    order = F.expr(
+        """shiftleft(CAST(place AS BIGINT), 37)
+        + (hour(time) * 3600L + minute(time) * 60L) * 1000000L + CAST(extract(SECOND FROM time) * 1000000 AS BIGINT)"""
+    )
     values = daily.groupBy("region_code", "type", F.to_date("time").alias("date")).agg(
-        F.min_by("value", F.struct("rank", "x", "y", "time")).alias("value")
+        F.min_by("value", order).alias("value")
     )
     year = F.year("date")
     normal = F.when(year.between(*years), F.col("value"))

@@ -32,6 +32,12 @@ def test_day_normals_equal_sql(spark, sf001):
     assert expected and approx_equal_rows(rows_of(places.day_normals(spark, sf001)), expected, 1e-6)
 
 
+def test_day_normals_do_not_sort_daily_rows(spark, sf0001):
+    plan = places.day_normals(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    by_value = [line for line in plan.splitlines() if "Aggregate(" in line and "min_by(value#" in line]
+    assert by_value and not any("SortAggregate" in line for line in by_value)
+
+
 def test_nearest_points_equal_all_pairs(spark):
     draw = random.Random(4)
     points = {(draw.randrange(-40, 40) * 50.0, draw.randrange(-40, 40) * 50.0) for _ in range(300)}
