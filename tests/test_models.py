@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import random
 from collections import deque
 
+import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from gridclimate.operators.components import connected_components
 from gridclimate.plans import grids, maps, models
+from gridclimate.schemas import TABLES
+from gridclimate.session import store_and_reload
 
 
 def bfs_components(points, step=1000.0):
@@ -32,8 +38,6 @@ def bfs_components(points, step=1000.0):
 
 
 def test_connected_components_equal_bfs(spark):
-    import random
-
     rng = random.Random(3)
     pts = sorted({(rng.randint(0, 30) * 1000.0, rng.randint(0, 30) * 1000.0) for _ in range(400)})
     df = spark.createDataFrame(pts, "x double, y double")
@@ -68,6 +72,47 @@ def test_gap_model_beats_mean_on_held_out_years(spark, sf001):
     assert rmse < 0.8 * baseline
 
 
+def test_gap_features_equal_plain_sums_over_days(spark, tmp_path):
+    """Two made-up points over a new year, with missing values and days without a depth row."""
+    draw = random.Random(4)
+    start, days = dt.datetime(2000, 10, 1), range(150)
+    some = {(x, d): (draw.choice([None, -3.5, 0.5, 4.0]), draw.choice([None, 0.0, 2.5])) for x in (0.0, 1000.0) for d in days}
+    named = [(start + dt.timedelta(d), x, *values) for (x, d), values in some.items()]
+    weather = [(f"wxgrid_{time.year}.nc", time, x, 0.0, tg, rr) for time, x, tg, rr in named]
+    depths = {key: draw.choice([None, 10.0, 20.0]) for key in some if key[1] % 7}
+    snow = [(f"sd_{(start + dt.timedelta(d)).year}.nc", start + dt.timedelta(d), x, 0.0, depth) for (x, d), depth in depths.items()]
+    for name, rows in (("grid_weather", weather), ("grid_snow", snow)):
+        columns = TABLES[name].fieldNames()
+        order = ["file_name", "time", *(("X", "Y", "tg", "rr") if name == "grid_weather" else ("x", "y", "snow_depth"))]
+        made = spark.createDataFrame(rows, T.StructType([TABLES[name][c] for c in order]))
+        made.select(columns).write.parquet(f"{tmp_path}/{name}.parquet")
+    found = {(r.x, (r.day - start.date()).days): r for r in models.gap_model_rows(spark, str(tmp_path)).collect()}
+    assert {key: r.snow_depth for key, r in found.items()} == depths
+    for (x, d), r in found.items():
+        tgs, rrs = ([[some[x, e][i] for e in days if d - n < e <= d and (x, e) in depths] for n in (7, 30, 120)] for i in (0, 1))
+        falls = [sum(rr or 0 for tg, rr in zip(*both) if tg is not None and tg <= 0.5) for both in zip(tgs, rrs)]
+        week, month = ([tg for tg in found_tgs if tg is not None] for found_tgs in tgs[:2])
+        expected = [sum(week) / max(len(week), 1), sum(rr or 0 for rr in rrs[0]), *falls[1:], sum(tg for tg in month if tg > 0)]
+        assert [r.tg_7d, r.rr_7d, r.snowfall_30d, r.snowfall_120d, r.melt_degree_days_30d] == pytest.approx(expected, abs=1e-3)
+
+
+def test_gap_model_learns_from_days_of_like_weather_at_once(spark, monkeypatch):
+    """Made-up days of two kinds of weather: one row each is learned from, and the errors are those of all days."""
+    stored = []
+
+    def keep(df, *args):
+        stored.append(store_and_reload(df, *args))
+        return stored[-1]
+
+    monkeypatch.setattr(models, "store_and_reload", keep)
+    weather = {name: F.lit(1.0) for name in models.GAP_FEATURES} | {"tg": F.when(F.col("id") % 2 == 0, -9.0).otherwise(9.0)}
+    rows = spark.range(4000).withColumns(weather | {"year": F.when(F.col("id") < 2000, 2000).otherwise(2020)})
+    rows = rows.withColumn("snow_depth", F.when(F.col("tg") < 0, 50.0).otherwise(0.0) + F.col("id") % 4)
+    model, rmse, baseline = models.fit_gap_model(rows)
+    assert (rmse, baseline) == (pytest.approx(1.0, abs=0.01), pytest.approx(24.52, abs=0.01))
+    assert [(r.held_out, r.days) for t in stored for r in t.sort("held_out").collect()] == [(False, 1000)] * 2 + [(True, 1000)] * 2
+
+
 def test_every_land_point_gets_a_climate_type(spark, sf01):
     out = models.cell_climate_clusters(spark, sf01, k=3)
     land = maps.land_points(spark, sf01)
