@@ -2,7 +2,7 @@
 
 Words with digits are variable, so lines that differ in nothing but digits share
 a template. So do lines with the same number of words that differ in one field
-behind their leading words, such as a name. A field counts as variable only if
+anywhere, such as a name. A field counts as variable only if
 no single wording of it makes up more than half of the template; else the rest
 are edits of one line. In very short lines a different word is another line.
 
@@ -32,7 +32,6 @@ from gridclimate.session import store_and_reload, work_dir
 
 VARIABLE = re.compile(r"[0-9]")
 ANY = "<*>"
-LEADING = 2
 FIELD_LINE = 5  # words of the shortest line that may have a variable field
 TWO_WORD_FIELDS = 8  # from so many words on, a field has two words, as most names do
 
@@ -62,7 +61,7 @@ def fields(words: list[str]) -> list[int]:
     n = len(words)
     width = 2 if n >= TWO_WORD_FIELDS else 1
     before, after = running_digests(words), running_digests(words[::-1])
-    ends = ((before[at], after[n - width - at]) for at in range(LEADING, n - width + 1))
+    ends = ((before[at], after[n - width - at]) for at in range(n - width + 1))
     return [xxhash.xxh3_64_intdigest(struct.pack("<3Q", n, *end)) - (1 << 63) for end in ends]
 
 

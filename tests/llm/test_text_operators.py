@@ -130,6 +130,17 @@ def test_long_boilerplate_that_differs_in_a_name_goes(make_docs, words):
         assert rows == {0: 0, **dict.fromkeys(range(1, 12), 1)}
 
 
+@pytest.mark.parametrize("length", [5, 7, 8, 30])
+def test_boilerplate_that_begins_with_a_name_goes(make_docs, words, length):
+    """Notices and their names are made up."""
+    for at in (0, 1):
+        names = [words[500 + i : 501 + i + (length >= 8)] for i in range(12)]
+        notices = [" ".join([*words[:at], *name, *words[at : length - len(name)]]) for name in names]
+        docs = make_docs([(i, f"{' '.join(words[700 + i * 9 : 709 + i * 9])}\n{notice}") for i, notice in enumerate(notices)])
+        rows = {r.doc_id: r.dropped_lines for r in line_templates.drop_recurring_lines(docs).collect()}
+        assert rows == {0: 0, **dict.fromkeys(range(1, 12), 1)}
+
+
 def test_edits_of_a_common_line_stay(make_docs, words):
     line = words[:12]
     edited = {i: " ".join([*line[: i % 10 + 2], "edited" + "abcde"[i % 5], *line[i % 10 + 3 :]]) for i in range(30, 40)}
